@@ -43,7 +43,7 @@ def parse_documents(df: DataFrame, key: str = "msg_id", doc: str = "doc", keep_d
     kept_names = [f.name for f in kept]
     key_name, doc_name = key, doc
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
         # Few large input splits would leave cores idle during the Python parse; spread them.
         df = df.repartition(cores)
 
