@@ -90,14 +90,23 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     ``seq`` numbers the pieces of a file from 1.
     """
     raw = spark.read.option("lineSep", CLOSING_TAG).text(path)
-    extra = [c for c in raw.columns if c != "value"]
-    raw = raw.select(
-        "value",
-        *extra,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
+    return split_pieces(with_file_position(raw))
+
+
+def with_file_position(raw: DataFrame) -> DataFrame:
+    """Add ``file`` and ``_block`` (the start of the file split a record was read from)."""
+    return raw.withColumn("file", F.col("_metadata.file_path")).withColumn("_block", F.col("_metadata.file_block_start"))
+
+
+def split_pieces(raw: DataFrame) -> DataFrame:
+    """Number and finish the records of a ``lineSep``-split text read (see ``read_documents``).
+
+    ``raw`` holds ``value, file, _block``. A record's number is the count of records in earlier
+    splits of its file (from a small table with one row per split) plus its position in its own
+    split; records of a split are contiguous in one task, so no task ever holds a whole file.
+    """
+    extra = [c for c in raw.columns if c not in ("value", "file", "_block")]
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     blocks = raw.groupBy("file", "_block").agg(
         F.count("*").alias("_n"), F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1")
     )
@@ -114,7 +123,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     last = F.col("_last_block") & (F.col("_pos") == F.col("_p1"))
     body = F.btrim(F.col("value"), F.lit(WHITE))
     doc = F.when(last, body).otherwise(F.btrim(F.concat(F.col("value"), F.lit(CLOSING_TAG)), F.lit(WHITE)))
-    out = rows.where(~last | (body != "")).select(
+    return rows.where(~last | (body != "")).select(
         "file", *extra, (F.col("_off") + F.col("_pos") - F.col("_p0") + 1).cast("long").alias("seq"), doc.alias("doc")
     )
-    return out
