@@ -253,7 +253,8 @@ def having_filter(spark: SparkSession, base: str, more_than: int = 20) -> DataFr
 
 def _offset_order():
     x = fn.numeric_value("off")
-    return [x.isNull().asc(), x.asc(), F.col("off").asc(), F.col("s").asc(), F.col("off_dt").asc_nulls_first()]
+    invalid_text = F.when(x.isNull(), F.col("off"))
+    return [x.isNull().asc(), x.asc(), invalid_text.asc(), F.col("s").asc(), F.col("off").asc(), F.col("off_dt").asc_nulls_first()]
 
 
 def order_solutions(spark: SparkSession, base: str) -> DataFrame:
@@ -376,3 +377,219 @@ def sensor_registry(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.min(xsd_datetime("o")).alias("installed_at"))
     )
     return code.join(placed, "sensor", "full").join(installed, "sensor", "full")
+
+
+# Reference statements in DuckDB SQL over the ``home_graph`` table, each stating what one query
+# above returns. They share the normalised graph ``g`` (blank nodes scoped by home, tags
+# lower-cased, plain literals typed xsd:string).
+_XS = "http://www.w3.org/2001/XMLSchema#"
+_P = "http://hem.org/predicate#"
+_RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+HOME_GRAPH_CTE = f"""
+WITH RECURSIVE g AS (
+  SELECT DISTINCT
+    CASE WHEN starts_with(s, '_:') THEN '_:' || home_id || ':' || substr(s, 3) ELSE s END AS s,
+    p,
+    CASE WHEN o_kind = 'bnode' THEN '_:' || home_id || ':' || substr(o, 3) ELSE o END AS o,
+    o_kind,
+    CASE WHEN o_kind = 'literal' AND o_dt IS NULL AND o_lang IS NULL THEN '{_XS}string' ELSE o_dt END AS o_dt,
+    lower(o_lang) AS o_lang
+  FROM home_graph),
+num AS (
+  SELECT *, CASE WHEN o_kind = 'literal' AND (
+      (o_dt = '{_XS}integer' AND regexp_full_match(trim(o, ' \t\r\n'), '[+-]?[0-9]+'))
+   OR (o_dt = '{_XS}decimal' AND regexp_full_match(trim(o, ' \t\r\n'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+   OR (o_dt IN ('{_XS}double', '{_XS}float') AND regexp_full_match(trim(o, ' \t\r\n'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))
+    THEN try_cast(trim(o, ' \t\r\n') AS DOUBLE) END AS x
+  FROM g)
+"""
+
+SENSOR_KINDS_SQL = HOME_GRAPH_CTE + f"SELECT s AS sensor, o AS type FROM g WHERE p = '{_P}valueType'"
+
+ROOM_KIND_COUNTS_SQL = HOME_GRAPH_CTE + f"""
+SELECT a.s AS room, b.o AS type, count(*) AS n
+FROM g a JOIN g b ON b.s = a.o AND a.o_kind <> 'literal'
+WHERE a.p = '{_P}hasSensor' AND b.p = '{_P}valueType'
+GROUP BY 1, 2"""
+
+NEGATIVE_OFFSETS_SQL = HOME_GRAPH_CTE + f"SELECT s AS sensor, o AS off FROM num WHERE p = '{_P}calibrationOffset' AND x < 0"
+
+SENSORS_WITH_OFFSETS_SQL = HOME_GRAPH_CTE + f"""
+SELECT a.s AS sensor, a.o AS type, b.o AS off
+FROM g a LEFT JOIN g b ON b.s = a.s AND b.p = '{_P}calibrationOffset'
+WHERE a.p = '{_P}valueType'"""
+
+_ROOMS_WITH = f"""
+SELECT DISTINCT r.s AS room FROM g r
+WHERE r.p = '{_RDF}type' AND r.o = '{_P}Room' AND r.o_kind <> 'literal' AND {{neg}} EXISTS (
+  SELECT 1 FROM g h JOIN g v ON v.s = h.o
+  WHERE h.s = r.s AND h.p = '{_P}hasSensor' AND h.o_kind <> 'literal' AND v.p = '{_P}valueType'
+    AND v.o = '{{kind}}' AND v.o_kind = 'literal' AND v.o_dt = '{_XS}string' AND v.o_lang IS NULL)"""
+ROOMS_WITH_FORMALDEHYDE_SQL = HOME_GRAPH_CTE + _ROOMS_WITH.format(neg="", kind="HCHO")
+ROOMS_WITHOUT_FINE_PARTICLES_SQL = HOME_GRAPH_CTE + _ROOMS_WITH.format(neg="NOT", kind="PM2p5")
+
+UNCALIBRATED_SENSORS_SQL = HOME_GRAPH_CTE + f"""
+SELECT a.s, a.o AS type FROM g a
+WHERE a.p = '{_P}valueType' AND NOT EXISTS (SELECT 1 FROM g b WHERE b.s = a.s AND b.p = '{_P}calibrationOffset')"""
+
+REGISTERED_KINDS_SQL = HOME_GRAPH_CTE + f"SELECT o AS type FROM (SELECT DISTINCT o, o_kind, o_dt, o_lang FROM g WHERE p = '{_P}valueType')"
+
+ROOM_KINDS_JOINED_SQL = HOME_GRAPH_CTE + f"""
+SELECT h.s AS room, string_agg(v.o, ' ' ORDER BY v.o) AS kinds
+FROM g h JOIN g v ON v.s = h.o AND h.o_kind <> 'literal'
+WHERE h.p = '{_P}hasSensor' AND v.p = '{_P}valueType'
+GROUP BY h.s"""
+
+ROOM_FIRST_LABEL_SQL = HOME_GRAPH_CTE + f"""
+SELECT t.s AS room, min(l.o) AS label FROM g t JOIN g l ON l.s = t.s
+WHERE t.p = '{_RDF}type' AND t.o = '{_P}Room' AND t.o_kind <> 'literal' AND l.p = 'http://www.w3.org/2000/01/rdf-schema#label'
+GROUP BY t.s"""
+
+HOMES_OVER_TWENTY_SENSORS_SQL = HOME_GRAPH_CTE + f"""
+SELECT f.o AS home, count(DISTINCT h.o) AS n
+FROM g r JOIN g f ON f.s = r.o JOIN g h ON h.s = r.s
+WHERE r.p = '{_P}partOf' AND r.o_kind <> 'literal' AND f.p = '{_P}partOf' AND f.o_kind <> 'literal'
+  AND h.p = '{_P}hasSensor'
+GROUP BY f.o HAVING count(DISTINCT h.o) > 20"""
+
+OFFSETS_OR_INSTALLS_SQL = HOME_GRAPH_CTE + f"""
+SELECT x, off, "when", count(*) AS n FROM (
+  SELECT s AS x, o AS off, NULL AS "when" FROM g WHERE p = '{_P}calibrationOffset'
+  UNION ALL
+  SELECT s, NULL, o FROM g WHERE p = '{_P}installedAt')
+GROUP BY ALL"""
+
+SENSOR_HASHES_SQL = HOME_GRAPH_CTE + f"""
+SELECT s, md5(s) AS md5, sha1(s) AS sha1, sha256(s) AS sha256
+FROM (SELECT DISTINCT s FROM g WHERE p = '{_P}valueType' AND NOT starts_with(s, '_:'))"""
+
+SENSOR_CODE_PATTERNS_SQL = HOME_GRAPH_CTE + f"""
+SELECT code, regexp_full_match(code, 'h[0-9]+-s[0-9]+', 'i') AS matches,
+       regexp_replace(code, '-S([0-9]+)$', '/sensor-\\1', 'g') AS rewritten
+FROM (SELECT DISTINCT o AS code FROM g WHERE p = '{_P}sensorID')"""
+
+FORMALDEHYDE_CHAINS_SQL = HOME_GRAPH_CTE + f"""
+SELECT c.o AS city, c.s AS home, h.o AS floor, r.s AS room, v.s AS sensor
+FROM g v
+JOIN g r ON r.o = v.s AND r.p = '{_P}hasSensor' AND r.o_kind <> 'literal'
+JOIN g h ON h.s = r.s AND h.p = '{_P}partOf' AND h.o_kind <> 'literal'
+JOIN g f ON f.s = h.o AND f.p = '{_P}partOf' AND f.o_kind <> 'literal'
+JOIN g c ON c.s = f.o AND c.p = '{_P}locatedIn'
+WHERE v.p = '{_P}valueType' AND v.o = 'HCHO' AND v.o_kind = 'literal' AND v.o_dt = '{_XS}string' AND v.o_lang IS NULL
+  AND c.s = f.o"""
+
+SENSOR_HOMES_AND_PLACES_SQL = HOME_GRAPH_CTE + f"""
+SELECT DISTINCT r.o AS sensor, f.o AS home, x.o AS place
+FROM g r
+JOIN g h ON h.s = r.s AND h.p = '{_P}partOf' AND h.o_kind <> 'literal'
+JOIN g f ON f.s = h.o AND f.p = '{_P}partOf' AND f.o_kind <> 'literal'
+JOIN g x ON x.s = f.o AND x.p IN ('{_P}locatedIn', '{_P}partOf')
+WHERE r.p = '{_P}hasSensor' AND r.o_kind <> 'literal'"""
+
+LABELLED_ROOM_SENSOR_COUNTS_SQL = HOME_GRAPH_CTE + f"""
+SELECT DISTINCT r.s AS room, l.o AS label, l.o_lang AS lang, c.n
+FROM g r
+JOIN g l ON l.s = r.s AND l.p = 'http://www.w3.org/2000/01/rdf-schema#label'
+JOIN (SELECT s, count(o) AS n FROM g WHERE p = '{_P}hasSensor' GROUP BY s) c ON c.s = r.s
+WHERE r.p = '{_RDF}type' AND r.o = '{_P}Room' AND r.o_kind <> 'literal'"""
+
+ADJACENCY_CLOSURE_SQL = HOME_GRAPH_CTE + f""",
+e AS (SELECT DISTINCT s AS a, o AS b FROM g WHERE p = '{_P}adjacentTo' AND o_kind <> 'literal'),
+r(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a)
+SELECT a, b FROM r"""
+
+ROOM_ANCESTORS_SQL = HOME_GRAPH_CTE + f""",
+e AS (SELECT DISTINCT s AS a, o AS b FROM g WHERE p IN ('{_P}partOf', '{_P}locatedIn') AND o_kind = 'iri'),
+r(room, ancestor, depth) AS (
+  SELECT a, b, 1 FROM e WHERE a IN (SELECT s FROM g WHERE p = '{_RDF}type' AND o = '{_P}Room' AND o_kind <> 'literal')
+  UNION SELECT r.room, e.b, r.depth + 1 FROM r JOIN e ON r.ancestor = e.a WHERE r.depth < 64)
+SELECT room, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY room, ancestor"""
+
+OFFSET_ARITHMETIC_SQL = HOME_GRAPH_CTE + f""",
+v AS (SELECT DISTINCT s, o,
+        CASE WHEN regexp_full_match(trim(o, ' \t\r\n'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN try_cast(trim(o, ' \t\r\n') AS DOUBLE) END AS x
+      FROM g WHERE p = '{_P}calibrationOffset')
+SELECT s, o, abs(x) AS ab, floor(x + 0.5) AS rnd, CAST(ceil(x) AS DOUBLE) AS up, CAST(floor(x) AS DOUBLE) AS down,
+       x * 1.5 AS scaled, CAST(NULL AS DOUBLE) AS ratio
+FROM v"""
+
+DOUBLED_AREAS_SQL = HOME_GRAPH_CTE + f"""
+SELECT s AS room, o AS area,
+       CAST(CASE WHEN x IS NOT NULL THEN try_cast(trim(o, ' \t\r\n') AS DECIMAL(38, 18)) + try_cast(trim(o, ' \t\r\n') AS DECIMAL(38, 18)) END AS DECIMAL(38, 18)) AS area2
+FROM num WHERE p = '{_P}area'"""
+
+SIMILAR_ROOM_AREAS_SQL = HOME_GRAPH_CTE + f""",
+a AS (SELECT n.s AS r, n.o AS x, CAST(trim(n.o, ' \t\r\n') AS DECIMAL(38, 18)) AS v, f.o AS h
+      FROM num n
+      JOIN g p ON p.s = n.s AND p.p = '{_P}partOf' AND p.o_kind <> 'literal'
+      JOIN g f ON f.s = p.o AND f.p = '{_P}partOf' AND f.o_kind <> 'literal'
+      WHERE n.p = '{_P}area' AND n.x IS NOT NULL)
+SELECT DISTINCT l.r AS a, r.r AS b, l.x AS x, r.x AS y FROM a l JOIN a r ON l.h = r.h
+WHERE l.r <> r.r AND abs(l.v - r.v) < 1"""
+
+WANTED_KINDS_SQL = HOME_GRAPH_CTE + f"""
+SELECT a.s AS sensor, coalesce(v.type, a.o) AS type, v.label
+FROM g a JOIN (VALUES ('HCHO', 'formaldehyde'), ('CO', 'carbon monoxide'), (NULL, 'any')) v(type, label)
+  ON v.type IS NULL OR (a.o = v.type AND a.o_kind = 'literal' AND a.o_dt = '{_XS}string' AND a.o_lang IS NULL)
+WHERE a.p = '{_P}valueType'"""
+
+COMPATIBLE_OFFSETS_SQL = HOME_GRAPH_CTE + f""",
+l AS (SELECT a.s, a.o AS t, b.o AS off, b.o_dt AS off_dt, b.o_lang AS off_lang
+      FROM g a LEFT JOIN g b ON b.s = a.s AND b.p = '{_P}calibrationOffset' WHERE a.p = '{_P}valueType'),
+c AS (SELECT c.s, c.o AS off, c.o_dt AS off_dt, c.o_lang AS off_lang
+      FROM g c JOIN g m ON m.s = c.s AND m.p = '{_P}maintenance' WHERE c.p = '{_P}calibrationOffset'),
+r AS (SELECT w.s, w.o AS "when", c.off, c.off_dt, c.off_lang FROM g w LEFT JOIN c ON c.s = w.s WHERE w.p = '{_P}installedAt')
+SELECT DISTINCT l.s, l.t, r."when", coalesce(l.off, r.off) AS off
+FROM l JOIN r ON l.s = r.s AND (l.off IS NULL OR r.off IS NULL OR
+  (l.off = r.off AND l.off_dt IS NOT DISTINCT FROM r.off_dt AND l.off_lang IS NOT DISTINCT FROM r.off_lang))"""
+
+OFFSETS_IN_ORDER_SQL = HOME_GRAPH_CTE + f"""
+SELECT row_number() OVER (ORDER BY x IS NULL, x, CASE WHEN x IS NULL THEN o END, s, o, o_dt) AS rank, s, o AS off
+FROM num WHERE p = '{_P}calibrationOffset'"""
+
+INSTALLS_PAGE_SQL = HOME_GRAPH_CTE + f"""
+SELECT rank, s, "when" FROM (
+  SELECT row_number() OVER (ORDER BY try_cast(o AS TIMESTAMPTZ) NULLS LAST, s, o) AS rank, s, o AS "when"
+  FROM g WHERE p = '{_P}installedAt')
+WHERE rank > 10 AND rank <= 30"""
+
+OBJECT_TERMS_SQL = HOME_GRAPH_CTE + f"""
+SELECT o, o_kind, o_dt, o_lang,
+  CASE WHEN o_kind <> 'bnode' THEN o END AS str,
+  CASE WHEN o_kind = 'literal' THEN coalesce(o_lang, '') END AS lang,
+  CASE WHEN o_kind = 'literal' THEN CASE WHEN o_lang IS NOT NULL THEN '{_RDF}langString' ELSE coalesce(o_dt, '{_XS}string') END END AS datatype,
+  o_kind = 'iri' AS is_iri, o_kind = 'bnode' AS is_blank, o_kind = 'literal' AS is_literal,
+  coalesce(x IS NOT NULL, false) AS is_numeric
+FROM (SELECT DISTINCT o, o_kind, o_dt, o_lang, x FROM num)"""
+
+_DOUBLE_FORM = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRIMMED = "trim(o, ' \t\r\n')"
+
+LITERAL_CASTS_SQL = HOME_GRAPH_CTE + f"""
+SELECT o, o_dt, o_lang,
+  CASE WHEN o_lang IS NULL AND regexp_full_match({_TRIMMED}, '{_DOUBLE_FORM}') THEN try_cast({_TRIMMED} AS DOUBLE) END AS as_double,
+  CASE WHEN o_lang IS NULL THEN coalesce(
+    CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?[0-9]+') THEN try_cast({_TRIMMED} AS BIGINT) END,
+    CASE WHEN o_dt = '{_XS}decimal' AND regexp_full_match({_TRIMMED}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+         THEN CAST(trunc(try_cast({_TRIMMED} AS DECIMAL(38, 18))) AS BIGINT) END,
+    CASE WHEN o_dt IN ('{_XS}double', '{_XS}float') AND regexp_full_match({_TRIMMED}, '{_DOUBLE_FORM}')
+         THEN CAST(trunc(try_cast({_TRIMMED} AS DOUBLE)) AS BIGINT) END) END AS as_integer,
+  CASE WHEN o_lang IS NULL AND regexp_full_match({_TRIMMED},
+         '-?[0-9]{{4,}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+       THEN try_cast({_TRIMMED} AS TIMESTAMPTZ) END AS as_datetime
+FROM (SELECT DISTINCT o, o_dt, o_lang FROM g WHERE o_kind = 'literal')"""
+
+OFFSET_LOGIC_SQL = HOME_GRAPH_CTE + f""",
+v AS (SELECT a.s, a.o AS t, b.o AS off,
+        CASE WHEN regexp_full_match(trim(b.o, ' \t\r\n'), '{_DOUBLE_FORM}') THEN try_cast(trim(b.o, ' \t\r\n') AS DOUBLE) END AS x
+      FROM g a LEFT JOIN g b ON b.s = a.s AND b.p = '{_P}calibrationOffset' WHERE a.p = '{_P}valueType')
+SELECT s, t, off, coalesce(t IN ('PM10', 'PM2p5'), false) AS is_particle, off IS NOT NULL AS has_off,
+       coalesce(x, 0.0) AS off_or_zero, CASE WHEN x IS NOT NULL THEN x > 0 END AS positive
+FROM v"""
+
+LABEL_STRINGS_SQL = HOME_GRAPH_CTE + f"""
+SELECT l, lang, CAST(length(l) AS INTEGER) AS len, upper(l) AS upper, lower(l) AS lower, substring(l, 1, 3) AS first3,
+       starts_with(l, 'Bed') AS starts, CASE WHEN contains(l, ' ') THEN split_part(l, ' ', 1) ELSE '' END AS before,
+       url_encode(l) AS encoded
+FROM (SELECT DISTINCT o AS l, o_lang AS lang FROM g WHERE p = 'http://www.w3.org/2000/01/rdf-schema#label')"""

@@ -48,3 +48,27 @@ def socket_air_quality(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     r = ingest.to_readings(parsed, ids=IDS)
     ranked = rank_aqi(windowed(scored_pollutants(r), "5 seconds"), ["window_start", "window_end", "room"], ties=("value_type", *IDS, "sensor"), k=k)
     return ranked.select("window_start", "window_end", "room", "rank", "value_type", "aqi", *IDS, "sensor")
+
+
+# Reference statements in DuckDB SQL over ``stream_lines`` and ``connections``.
+NUMBERED_LINES_CTE = """
+WITH l AS (
+  SELECT conn_id, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS line FROM stream_lines),
+t AS (
+  SELECT *, coalesce(sum(CAST(line = '</rdf:RDF>' AS INTEGER)) OVER (
+              PARTITION BY conn_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS msg_seq,
+            sum(CAST(line = '</rdf:RDF>' AS INTEGER)) OVER (PARTITION BY conn_id) AS total
+  FROM l)
+"""
+
+FRAMED_MESSAGES_SQL = NUMBERED_LINES_CTE + """
+SELECT conn_id, msg_seq, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+       arg_max(arrived_at, line_no) AS arrived_at, string_agg(line, '' ORDER BY line_no) AS doc
+FROM t WHERE msg_seq <= total GROUP BY conn_id, msg_seq"""
+
+CONNECTION_HEALTH_SQL = NUMBERED_LINES_CTE + """,
+per AS (SELECT conn_id, max(total) AS messages, count(*) AS lines, count(*) FILTER (WHERE msg_seq > total) AS tail_lines,
+               max(arrived_at) AS last_arrival FROM t GROUP BY conn_id)
+SELECT c.conn_id, c.home_id, coalesce(p.messages, 0) AS messages, coalesce(p.lines, 0) AS lines,
+       coalesce(p.tail_lines, 0) AS tail_lines, c.closed_at IS NULL AS dropped, p.last_arrival
+FROM connections c LEFT JOIN per p USING (conn_id)"""
