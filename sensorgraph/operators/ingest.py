@@ -141,12 +141,16 @@ def to_triples(parsed: DataFrame, ids=("msg_id",), time_fallback: str = "receive
     return rows.select(*ids, "ts", *[F.col("t")[f].alias(f) for f in TRIPLE_FIELDS]).distinct()
 
 
-def to_readings(parsed: DataFrame, ids=("msg_id",), keep=("home_id",), time_fallback: str = "received_at") -> DataFrame:
+def to_readings(
+    parsed: DataFrame, ids=("msg_id",), keep=("home_id",), time_fallback: str = "received_at", where: Column | None = None
+) -> DataFrame:
     """One typed reading per sensor description of every accepted message.
 
     Columns: ``*ids, *keep, ts, room, sensor, value_type, value``. A message yields readings only
     when ``reject_reason`` is NULL; ``ts`` falls back to ``time_fallback`` when the sensor's
-    sampling time is missing or invalid. Copies of a delivery collapse on ``(*ids, sensor)``.
+    sampling time is missing or invalid. ``where`` filters readings before copies of a delivery
+    are collapsed, so only the readings a job needs reach that shuffle. Copies are whole-row
+    equal, so a hash ``distinct`` collapses them.
     """
     ok = parsed.where(F.col("parsed")).where(reject_reason().isNull())
     rows = ok.select(*ids, *keep, time_fallback, F.explode(reading_structs()).alias("r"))
@@ -159,7 +163,9 @@ def to_readings(parsed: DataFrame, ids=("msg_id",), keep=("home_id",), time_fall
         F.col("r.value_type").alias("value_type"),
         F.col("r.value").alias("value"),
     )
-    return out.dropDuplicates([*ids, "sensor"])
+    if where is not None:
+        out = out.where(where)
+    return out.distinct()
 
 
 def quarantine(parsed: DataFrame, ids=("msg_id",), keep=("home_id", "received_at", "doc")) -> DataFrame:

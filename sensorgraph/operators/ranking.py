@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgraph.functions.aqi import aqi
 from sensorgraph.vocab import POLLUTANTS
 
 
+def pollutant_readings(need_room: bool = True) -> Column:
+    """Condition for readings of the six pollutants (exact type match), with a room if needed."""
+    cond = F.col("value_type").isin(*POLLUTANTS)
+    return cond & F.col("room").isNotNull() if need_room else cond
+
+
 def scored_pollutants(readings: DataFrame, need_room: bool = True) -> DataFrame:
     """Readings of the six pollutants (exact type match) with their ``aqi`` sub-index."""
-    kept = readings.where(F.col("value_type").isin(*POLLUTANTS))
-    if need_room:
-        kept = kept.where(F.col("room").isNotNull())
-    return kept.withColumn("aqi", aqi("value_type", "value"))
+    return readings.where(pollutant_readings(need_room)).withColumn("aqi", aqi("value_type", "value"))
 
 
 def rank_aqi(scored: DataFrame, scope, ties=("value_type", "msg_id", "sensor"), k: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorgraph.functions.aqi import score_by_bands
 from sensorgraph.operators import filters, ingest
-from sensorgraph.operators.ranking import rank_aqi, scored_pollutants
+from sensorgraph.operators.ranking import pollutant_readings, rank_aqi, scored_pollutants
 from sensorgraph.operators.windows import utc_day, windowed
 from sensorgraph.plans.common import MESSAGE_COLUMNS, readings
 from sensorgraph.session import broadcast_if_small, use_utc, work_dir
@@ -44,24 +44,24 @@ def ranked_windows(r: DataFrame, size: str = BATCH, k: int | None = None) -> Dat
 
 def aqi_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Every pollutant reading of each room and 5-second window, ranked by sub-index, worst first."""
-    return ranked_windows(readings(spark, base)).select(*RANKED)
+    return ranked_windows(readings(spark, base, pollutant_readings())).select(*RANKED)
 
 
 def aqi_top_k(spark: SparkSession, base: str, k: int = SHOWN) -> DataFrame:
     """The k worst pollutant readings of each room and 5-second window."""
-    return ranked_windows(readings(spark, base), k=k).select(*[c for c in RANKED if c != "value"])
+    return ranked_windows(readings(spark, base, pollutant_readings()), k=k).select(*[c for c in RANKED if c != "value"])
 
 
 def daily_worst_readings(spark: SparkSession, base: str, k: int = SHOWN) -> DataFrame:
     """The ten worst pollutant readings of each room on each UTC day."""
-    scored = scored_pollutants(readings(spark, base)).withColumn("day", utc_day("ts"))
+    scored = scored_pollutants(readings(spark, base, pollutant_readings())).withColumn("day", utc_day("ts"))
     top = rank_aqi(scored, ["day", "room"], k=k)
     return top.select("day", "room", "rank", "value_type", "value", "aqi", "msg_id", "sensor")
 
 
 def daily_subindex_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day, room and pollutant: readings, worst and mean sub-index."""
-    scored = scored_pollutants(readings(spark, base)).withColumn("day", utc_day("ts"))
+    scored = scored_pollutants(readings(spark, base, pollutant_readings())).withColumn("day", utc_day("ts"))
     return scored.groupBy("day", "room", "value_type").agg(
         F.count("*").alias("n"), F.max("aqi").alias("worst"), F.avg("aqi").alias("mean_aqi")
     )

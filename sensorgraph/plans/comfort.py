@@ -19,19 +19,24 @@ HOUR = "1 hour"
 SCOPE = ["window_start", "window_end", "room"]
 
 
+def climate_readings():
+    """Condition for temperature and humidity readings of a known room."""
+    return F.col("room").isNotNull() & F.col("value_type").isin("temp", "humidity")
+
+
 def pairs(r: DataFrame, size: str = BATCH) -> DataFrame:
     """Latest temperature and humidity of each room per tumbling window (rooms must be known)."""
-    return pair_climate(windowed(r.where(F.col("room").isNotNull()), size), SCOPE)
+    return pair_climate(windowed(r.where(climate_readings()), size), SCOPE)
 
 
 def climate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Each room's latest temperature and humidity per 5-second window, where both exist."""
-    return pairs(readings(spark, base)).select(*SCOPE, "t", "h")
+    return pairs(readings(spark, base, climate_readings())).select(*SCOPE, "t", "h")
 
 
 def comfort_index(spark: SparkSession, base: str) -> DataFrame:
     """Comfort index of hourly pairs, by the code's formula and by the documented one."""
-    p = pairs(readings(spark, base), HOUR)
+    p = pairs(readings(spark, base, climate_readings()), HOUR)
     return p.select(
         "window_start",
         "room",
@@ -44,13 +49,13 @@ def comfort_index(spark: SparkSession, base: str) -> DataFrame:
 
 def comfort_level(spark: SparkSession, base: str) -> DataFrame:
     """Comfort level of hourly pairs."""
-    p = pairs(readings(spark, base), HOUR).withColumn("comfort_index", index_of("t", "h"))
+    p = pairs(readings(spark, base, climate_readings()), HOUR).withColumn("comfort_index", index_of("t", "h"))
     return p.select("window_start", "room", "comfort_index", level_of("comfort_index").alias("level"))
 
 
 def temp_humidity_index(spark: SparkSession, base: str) -> DataFrame:
     """Unrounded temperature-humidity index of hourly pairs."""
-    p = pairs(readings(spark, base), HOUR)
+    p = pairs(readings(spark, base, climate_readings()), HOUR)
     return p.select("window_start", "room", "t", "h", thi_of("t", "h").alias("thi"))
 
 

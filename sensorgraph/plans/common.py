@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorgraph.operators import ingest
 from sensorgraph.session import use_utc
@@ -17,9 +17,10 @@ def parsed_messages(spark: SparkSession, base: str, keep_doc: bool = False) -> D
     return ingest.parse_documents(sensor_messages(spark, base).select(*MESSAGE_COLUMNS), keep_doc=keep_doc)
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """``msg_id, home_id, ts, room, sensor, value_type, value``: one row per sensor description."""
-    return ingest.to_readings(parsed_messages(spark, base))
+def readings(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """``msg_id, home_id, ts, room, sensor, value_type, value``: one row per sensor description,
+    optionally only those matching ``where``."""
+    return ingest.to_readings(parsed_messages(spark, base), where=where)
 
 
 def triples(spark: SparkSession, base: str) -> DataFrame:
