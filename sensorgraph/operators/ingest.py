@@ -9,7 +9,7 @@ copies of a delivery are dropped, and that happens on the small output rows, not
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,3 +172,13 @@ def quarantine(parsed: DataFrame, ids=("msg_id",), keep=("home_id", "received_at
     """Messages that yield no readings, with the first reason that applies; one row per id."""
     bad = parsed.select(*ids, *keep, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
     return bad.dropDuplicates(list(ids))
+
+
+def persist_parsed(parsed: DataFrame, doc: str = "doc") -> DataFrame:
+    """Keep parsed messages for a job that writes several outputs from them (readings or triples,
+    and rejects), so each document is parsed once. Only rejected messages keep their text.
+
+    Call ``unpersist()`` when the outputs are written; a lost executor's share is recomputed.
+    """
+    slim = parsed.withColumn(doc, F.when(reject_reason().isNotNull(), F.col(doc))) if doc in parsed.columns else parsed
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)

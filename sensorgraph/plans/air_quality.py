@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgraph.functions.aqi import score_by_bands
+from sensorgraph.functions.aqi import aqi, score_by_bands
 from sensorgraph.operators import filters, ingest
 from sensorgraph.operators.ranking import pollutant_readings, rank_aqi, scored_pollutants
 from sensorgraph.operators.windows import utc_day, windowed
 from sensorgraph.plans.common import MESSAGE_COLUMNS, readings
 from sensorgraph.session import broadcast_if_small, use_utc, work_dir
 from sensorgraph.sources.tables import score_bands, sensor_messages
-from sensorgraph.functions.aqi import aqi
 from sensorgraph.vocab import POLLUTANT_MARKS
 
 BATCH = "5 seconds"
@@ -67,28 +66,27 @@ def daily_subindex_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def air_quality(messages: DataFrame, room: str, size: str = BATCH, k: int = SHOWN):
-    """The air-quality job for one room: returns ``(ranked, rejects)``.
-
-    Messages are first cut down by text (the room IRI in quotes and a pollutant mark), so only
-    candidates are parsed. Parsed readings must then name the room and a pollutant exactly.
-    """
+def air_quality_candidates(messages: DataFrame, room: str) -> DataFrame:
+    """Messages that can hold the room's pollutant readings, cut down by text before parsing:
+    the room IRI in quotes and a pollutant mark. Copies of a delivery count once."""
     text_match = filters.names_room(room) & filters.mentions_any("doc", POLLUTANT_MARKS)
-    candidates = messages.select(*MESSAGE_COLUMNS).where(text_match).dropDuplicates(["msg_id"])
-    parsed = ingest.parse_documents(candidates, keep_doc=True)
-    rejects = ingest.quarantine(parsed)
-    r = ingest.to_readings(parsed).where(F.col("room") == room)
-    scored = windowed(scored_pollutants(r), size)
-    ranked = rank_aqi(scored, ["window_start", "window_end"], k=k)
-    cols = ["window_start", "window_end", "rank", "value_type", "aqi", "msg_id", "sensor"]
-    return ranked.select(*cols), rejects
+    return messages.select(*MESSAGE_COLUMNS).where(text_match).dropDuplicates(["msg_id"])
+
+
+def air_quality(parsed: DataFrame, room: str, size: str = BATCH, k: int = SHOWN) -> DataFrame:
+    """The one-room ranking: parsed readings must name the room and a pollutant exactly."""
+    r = ingest.to_readings(parsed, where=pollutant_readings() & (F.col("room") == room))
+    ranked = rank_aqi(windowed(scored_pollutants(r), size), ["window_start", "window_end"], k=k)
+    return ranked.select("window_start", "window_end", "rank", "value_type", "aqi", "msg_id", "sensor")
 
 
 def air_quality_job(spark: SparkSession, base: str, room: str = BEDROOM) -> DataFrame:
     """Run the one-room air-quality job, writing ranked rows and rejects; returns the ranked table."""
     use_utc(spark)
     out = work_dir(spark, "air_quality")
-    ranked, rejects = air_quality(sensor_messages(spark, base), room)
-    rejects.write.mode("overwrite").parquet(out + "/rejects")
-    ranked.write.mode("overwrite").parquet(out + "/ranked")
+    candidates = air_quality_candidates(sensor_messages(spark, base), room)
+    parsed = ingest.persist_parsed(ingest.parse_documents(candidates, keep_doc=True))
+    ingest.quarantine(parsed).write.mode("overwrite").parquet(out + "/rejects")
+    air_quality(parsed, room).write.mode("overwrite").parquet(out + "/ranked")
+    parsed.unpersist()
     return spark.read.parquet(out + "/ranked")

@@ -69,7 +69,8 @@ def comfort_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the comfort job over stored messages, writing the comfort table and the rejects."""
     use_utc(spark)
     out = work_dir(spark, "comfort")
-    parsed = parsed_messages(spark, base, keep_doc=True)
+    parsed = ingest.persist_parsed(parsed_messages(spark, base, keep_doc=True))
     ingest.quarantine(parsed).write.mode("overwrite").parquet(out + "/rejects")
-    comfort(ingest.to_readings(parsed)).write.mode("overwrite").parquet(out + "/comfort")
+    comfort(ingest.to_readings(parsed, where=climate_readings())).write.mode("overwrite").parquet(out + "/comfort")
+    parsed.unpersist()
     return spark.read.parquet(out + "/comfort")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgraph.operators import ingest
-from sensorgraph.operators.ranking import rank_aqi, scored_pollutants
+from sensorgraph.operators.ranking import pollutant_readings, rank_aqi, scored_pollutants
 from sensorgraph.operators.windows import windowed
 from sensorgraph.session import use_utc, work_dir
 from sensorgraph.sources import framing
@@ -44,10 +44,14 @@ def socket_air_quality(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     use_utc(spark)
     out = work_dir(spark, "socket_air_quality")
     parsed = ingest.parse_documents(socket_messages(stream_lines(spark, base), connections(spark, base)), key="frame_key")
+    parsed = ingest.persist_parsed(parsed)
     ingest.quarantine(parsed, ids=IDS, keep=("home_id", "received_at", "doc")).write.mode("overwrite").parquet(out + "/rejects")
-    r = ingest.to_readings(parsed, ids=IDS)
+    r = ingest.to_readings(parsed, ids=IDS, where=pollutant_readings())
     ranked = rank_aqi(windowed(scored_pollutants(r), "5 seconds"), ["window_start", "window_end", "room"], ties=("value_type", *IDS, "sensor"), k=k)
-    return ranked.select("window_start", "window_end", "room", "rank", "value_type", "aqi", *IDS, "sensor")
+    cols = ["window_start", "window_end", "room", "rank", "value_type", "aqi", *IDS, "sensor"]
+    ranked.select(*cols).write.mode("overwrite").parquet(out + "/ranked")
+    parsed.unpersist()
+    return spark.read.parquet(out + "/ranked")
 
 
 # Reference statements in DuckDB SQL over ``stream_lines`` and ``connections``.
