@@ -279,3 +279,72 @@ def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool =
         frontier = nxt
     out = known.select(F.col("_a").alias(src), F.col("_b").alias(dst), F.col("_d").alias("depth"))
     return out if with_depth else out.drop("depth")
+
+
+@dataclass(frozen=True)
+class Inverse:
+    """``^p``: walk a step from object to subject."""
+
+    step: object
+
+
+@dataclass(frozen=True)
+class Alternative:
+    """``p1|p2|...``: any of the steps."""
+
+    steps: tuple
+
+
+@dataclass(frozen=True)
+class NotIn:
+    """``!(p1|p2)``: any predicate outside the set (forward direction)."""
+
+    predicates: tuple
+
+
+def _step_pairs(graph: DataFrame, step, scope) -> DataFrame:
+    """``scope, _a, _b`` node pairs joined by one path step."""
+    nodes = graph.where(F.col("o_kind") != "literal")
+    if isinstance(step, Inverse):
+        return _step_pairs(graph, step.step, scope).select(*scope, F.col("_b").alias("_a"), F.col("_a").alias("_b"))
+    if isinstance(step, Alternative):
+        return reduce(lambda a, b: a.unionByName(b), [_step_pairs(graph, s, scope) for s in step.steps])
+    if isinstance(step, NotIn):
+        chosen = nodes.where(~F.col("p").isin(*step.predicates))
+    else:
+        chosen = nodes.where(F.col("p") == step)
+    return chosen.select(*scope, F.col("s").alias("_a"), F.col("o").alias("_b"))
+
+
+def path(graph: DataFrame, start: str, steps, end: str, scope=()) -> DataFrame:
+    """Solutions of a sequence path ``steps[0]/steps[1]/...`` from ``?start`` to ``?end``.
+
+    Each step is a predicate IRI, ``Inverse``, ``Alternative`` or ``NotIn``. Steps are joined on
+    the intermediate node (and the scope), one hash join per step; the result is a bag, as
+    SPARQL's sequence paths over the intermediate nodes are.
+    """
+    scope = list(scope)
+    current = _step_pairs(graph, steps[0], scope).withColumnRenamed("_a", start).withColumnRenamed("_b", "_at")
+    for step in steps[1:]:
+        nxt = _step_pairs(graph, step, scope).withColumnRenamed("_a", "_at").withColumnRenamed("_b", "_next")
+        current = current.join(nxt, scope + ["_at"]).drop("_at").withColumnRenamed("_next", "_at")
+    return current.withColumnRenamed("_at", end)
+
+
+def reachable(graph: DataFrame, step, mode: str = "+", start: str = "a", end: str = "b") -> DataFrame:
+    """Distinct pairs connected by ``step+`` (one or more), ``step*`` (zero or more) or ``step?``
+    (zero or one) over a static graph. Zero-length pairs join every node of the graph (every
+    subject and IRI or blank object) to itself."""
+    pairs = _step_pairs(graph, step, [])
+    if mode == "+":
+        out = closure(pairs, "_a", "_b")
+    elif mode in ("*", "?"):
+        nodes = graph.select(F.col("s").alias("_a")).unionByName(
+            graph.where(F.col("o_kind") != "literal").select(F.col("o").alias("_a"))
+        ).distinct()
+        zero = nodes.select("_a", F.col("_a").alias("_b"))
+        more = closure(pairs, "_a", "_b") if mode == "*" else pairs.distinct()
+        out = zero.unionByName(more).distinct()
+    else:
+        raise ValueError("mode is one of +, * or ?")
+    return out.select(F.col("_a").alias(start), F.col("_b").alias(end))

@@ -149,11 +149,9 @@ def subquery_join(spark: SparkSession, base: str) -> DataFrame:
 def property_path(spark: SparkSession, base: str) -> DataFrame:
     """``?sensor ^p:hasSensor/p:partOf/p:partOf ?home . ?home (p:locatedIn|p:partOf) ?place``."""
     G = graph(spark, base)
-    inverse = g.match(G, "?room", HAS_SENSOR, "?sensor", node_object=True)
-    seq = g.join(inverse, g.match(G, "?room", PART_OF, "?floor", node_object=True))
-    seq = g.join(seq, g.match(G, "?floor", PART_OF, "?home", node_object=True)).select("sensor", "home")
-    either = g.union(g.match(G, "?home", LOCATED_IN, "?place"), g.match(G, "?home", PART_OF, "?place"))
-    return seq.join(either.select("home", "place"), "home").select("sensor", "home", "place").distinct()
+    homes = g.path(G, "sensor", [g.Inverse(HAS_SENSOR), PART_OF, PART_OF], "home")
+    places = g.path(G, "home", [g.Alternative((LOCATED_IN, PART_OF))], "place")
+    return homes.join(places, "home").select("sensor", "home", "place").distinct()
 
 
 def path_closure(spark: SparkSession, base: str) -> DataFrame:

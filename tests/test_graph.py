@@ -122,3 +122,42 @@ def test_number_rows_is_a_total_order_across_partitions(spark):
     assert sorted((r["rank"], r["x"]) for r in ranked) == [(i + 1, i) for i in range(5000)]
     page = g.slice_rows(df, [F.col("x").asc()], 10, 20).collect()
     assert sorted((r["rank"], r["x"]) for r in page) == [(i + 1, i) for i in range(10, 30)]
+
+
+def test_paths_and_reachability(spark):
+    G = graph_of(
+        spark,
+        [
+            ("r", "hasSensor", "s", "iri", None, None),
+            ("r", "partOf", "f", "iri", None, None),
+            ("f", "partOf", "h", "iri", None, None),
+            ("h", "locatedIn", "c", "iri", None, None),
+            ("h", "label", "Home", "literal", XS, None),
+            ("c", "next", "c", "iri", None, None),
+        ],
+    )
+    seq = g.path(G, "sensor", [g.Inverse("hasSensor"), "partOf", "partOf"], "home")
+    assert rows(seq) == [("s", "h")]
+    alt = g.path(G, "x", [g.Alternative(("partOf", "locatedIn"))], "y")
+    assert rows(alt.select("x", "y")) == [("f", "h"), ("h", "c"), ("r", "f")]
+    other = g.path(G, "x", [g.NotIn(("partOf", "hasSensor", "next"))], "y")
+    assert rows(other.select("x", "y")) == [("h", "c")]  # literals are not path nodes
+    plus = rows(g.reachable(G, "partOf", "+"))
+    assert plus == [("f", "h"), ("r", "f"), ("r", "h")]
+    star = dict.fromkeys(rows(g.reachable(G, "partOf", "*")))
+    assert ("s", "s") in star and ("r", "h") in star and ("c", "c") in star
+    opt = rows(g.reachable(G, "partOf", "?"))
+    assert ("r", "h") not in opt and ("r", "f") in opt and ("h", "h") in opt
+
+
+def test_order_keys_follow_term_order(spark):
+    from sensorgraph.functions.terms import order_keys
+
+    XD = "http://www.w3.org/2001/XMLSchema#decimal"
+    sol = spark.createDataFrame(
+        [("b", "literal", XS, None), ("10", "literal", XD, None), ("9", "literal", XD, None), ("http://x", "iri", None, None),
+         ("_:1:a", "bnode", None, None), (None, None, None, None)],
+        "v string, v_kind string, v_dt string, v_lang string",
+    )
+    got = [r["v"] for r in sol.orderBy(*order_keys("v")).collect()]
+    assert got == [None, "_:1:a", "http://x", "9", "10", "b"]
