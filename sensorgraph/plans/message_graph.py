@@ -11,9 +11,10 @@ from sensorgraph.functions.xsd import xsd_double
 from sensorgraph.operators import graph as g
 from sensorgraph.operators.graph import Lit
 from sensorgraph.operators.windows import utc_day, utc_hour, windowed
-from sensorgraph.plans.common import readings, triples
+from sensorgraph.operators import ingest
+from sensorgraph.plans.common import parsed_messages, readings, triples
 from sensorgraph.plans.home_queries import sensor_registry
-from sensorgraph.session import use_utc
+from sensorgraph.session import materialize, use_utc
 from sensorgraph.sources.tables import home_graph
 from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, RDF_TYPE, ROOM_NS, SAMPLING_TIME, SENSOR_CLASS, VALUE_TYPE
 
@@ -26,9 +27,15 @@ def merge(triples_df: DataFrame, scope) -> DataFrame:
     return triples_df.select(*scope, *g.TERM_COLUMNS).distinct()
 
 
-def window_graphs(spark: SparkSession, base: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
-    """Merged graphs of tumbling (or sliding) windows on the message time."""
-    return merge(windowed(triples(spark, base), size, slide), WINDOW)
+def window_graphs(
+    spark: SparkSession, base: str, size: str = "5 seconds", slide: str | None = None, predicates=None
+) -> DataFrame:
+    """Merged graphs of tumbling (or sliding) windows on the message time, optionally holding
+    only the triples of the given predicates (the ones a query's patterns use)."""
+    t = triples(spark, base)
+    if predicates is not None:
+        t = t.where(F.col("p").isin(*predicates))
+    return merge(windowed(t, size, slide), WINDOW)
 
 
 def merge_graph(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +49,12 @@ def global_aggregate(spark: SparkSession, base: str) -> DataFrame:
     The windows come from the graphs themselves, so a window with messages but no match still
     gets its row: a left join of all windows with the grouped matches.
     """
-    G = window_graphs(spark, base)
+    wanted = F.filter("triples", lambda t: t["p"].isin(VALUE_TYPE, HAS_VALUE))
+    msgs = parsed_messages(spark, base).where("parsed").select(ingest.message_time().alias("ts"), wanted.alias("triples"))
+    msgs = materialize(windowed(msgs, "5 seconds").drop("ts"))
+    windows = msgs.select(*WINDOW).distinct()
+    exploded = msgs.select(*WINDOW, F.explode("triples").alias("t"))
+    G = merge(exploded.select(*WINDOW, *[F.col("t")[f].alias(f) for f in g.TERM_COLUMNS]), WINDOW)
     sol = g.join(g.match(G, "?s", VALUE_TYPE, Lit("PM10"), WINDOW), g.match(G, "?s", HAS_VALUE, "?v", WINDOW), WINDOW)
     x = xsd_double("v")
     agg = sol.groupBy(*WINDOW).agg(
@@ -51,7 +63,6 @@ def global_aggregate(spark: SparkSession, base: str) -> DataFrame:
         F.max(x).alias("_max"),
         F.bool_and(x.isNotNull()).alias("_ok"),
     )
-    windows = G.select(*WINDOW).distinct()
     out = windows.join(agg, WINDOW, "left")
     return out.select(
         *WINDOW,
@@ -63,8 +74,8 @@ def global_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 def group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Per room and UTC hour: count, sum, mean, min and max of fine-particle values."""
-    t = triples(spark, base).withColumn("window_start", utc_hour("ts"))
-    G = merge(t, ["window_start"])
+    t = triples(spark, base).where(F.col("p").isin(HAS_SENSOR, VALUE_TYPE, HAS_VALUE))
+    G = materialize(merge(t.withColumn("window_start", utc_hour("ts")), ["window_start"]))
     scope = ["window_start"]
     sol = g.join(g.match(G, "?room", HAS_SENSOR, "?s", scope, node_object=True), g.match(G, "?s", VALUE_TYPE, Lit("PM2p5"), scope), scope)
     sol = g.join(sol, g.match(G, "?s", HAS_VALUE, "?v", scope), scope)
@@ -82,13 +93,14 @@ def group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _daily_graph(spark: SparkSession, base: str) -> DataFrame:
-    return merge(triples(spark, base).withColumn("day", utc_day("ts")), ["day"])
+def _daily_graph(spark: SparkSession, base: str, predicates) -> DataFrame:
+    t = triples(spark, base).where(F.col("p").isin(*predicates))
+    return merge(t.withColumn("day", utc_day("ts")), ["day"])
 
 
 def distinct_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Per room and UTC day: distinct sensors and distinct kinds of measurement."""
-    G = _daily_graph(spark, base)
+    G = materialize(_daily_graph(spark, base, [HAS_SENSOR, VALUE_TYPE]))
     scope = ["day"]
     sol = g.join(g.match(G, "?room", HAS_SENSOR, "?s", scope, node_object=True), g.match(G, "?s", VALUE_TYPE, "?t", scope), scope)
     return sol.groupBy("day", "room").agg(
@@ -99,7 +111,7 @@ def distinct_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 def room_sensors(spark: SparkSession, base: str, room: str = BEDROOM) -> DataFrame:
     """``SELECT ?sensor WHERE { <room> p:hasSensor ?sensor }`` over each day's merged graph."""
-    G = _daily_graph(spark, base)
+    G = _daily_graph(spark, base, [HAS_SENSOR])
     return g.match(G, room, HAS_SENSOR, "?sensor", ["day"]).select("day", "sensor").distinct()
 
 
@@ -113,7 +125,8 @@ def sensor_values(G: DataFrame, kind: str = "PM10", scope=WINDOW) -> DataFrame:
 
 def room_values(spark: SparkSession, base: str) -> DataFrame:
     """Room, sensor and value of every PM10 sensor per 10-second window sliding by 5 seconds."""
-    return sensor_values(window_graphs(spark, base, "10 seconds", "5 seconds"))
+    G = window_graphs(spark, base, "10 seconds", "5 seconds", [HAS_SENSOR, HAS_VALUE, VALUE_TYPE])
+    return sensor_values(materialize(G))
 
 
 def graph_union(spark: SparkSession, base: str) -> DataFrame:

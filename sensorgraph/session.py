@@ -55,3 +55,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it from there.
+
+    Used where a plan would otherwise repeat expensive work in several branches (parsing,
+    before several patterns are matched against one graph); it also cuts the lineage, so a lost
+    executor recomputes from the saved files, not from the raw messages.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

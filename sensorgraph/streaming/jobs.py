@@ -83,7 +83,9 @@ def batch_folder_writer(sink: str, transform: Callable[[DataFrame], DataFrame]):
     """``foreachBatch`` body writing ``transform(batch)`` to ``sink/batch=<id>``, overwriting it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         transform(batch).write.mode("overwrite").parquet("%s/batch=%d" % (sink, batch_id))
+        batch.unpersist()
 
     return write
 
