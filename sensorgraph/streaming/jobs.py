@@ -39,16 +39,6 @@ def stream_documents(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def stream_text_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of text files of concatenated documents, split at the closing tag."""
-    from sensorgraph.vocab import CLOSING_TAG
-
-    reader = spark.readStream.option("lineSep", CLOSING_TAG)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder)
-
-
 def readings_of(messages: DataFrame) -> DataFrame:
     """Readings of a message stream (no de-duplication; the windowed stages group copies)."""
     parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS), keep_doc=False)
