@@ -377,7 +377,7 @@ def sensor_registry(spark: SparkSession, base: str) -> DataFrame:
     return code.join(placed, "sensor", "full").join(installed, "sensor", "full")
 
 
-# Reference statements in DuckDB SQL over the ``home_graph`` table, each stating what one query
+# Expected results stated in DuckDB SQL over the ``home_graph`` table, each stating what one query
 # above returns. They share the normalised graph ``g`` (blank nodes scoped by home, tags
 # lower-cased, plain literals typed xsd:string).
 _XS = "http://www.w3.org/2001/XMLSchema#"

@@ -54,7 +54,7 @@ def socket_air_quality(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     return spark.read.parquet(out + "/ranked")
 
 
-# Reference statements in DuckDB SQL over ``stream_lines`` and ``connections``.
+# Expected results stated in DuckDB SQL over ``stream_lines`` and ``connections``.
 NUMBERED_LINES_CTE = """
 WITH l AS (
   SELECT conn_id, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS line FROM stream_lines),
