@@ -30,11 +30,22 @@ class NotRdfXml(ValueError):
     """The document is not well-formed XML or breaks the RDF/XML grammar."""
 
 
+_DESCRIPTION = RDF + "Description"
+_XML_ATTR = "{%s}" % XML_NS
+_IRIS: dict[str, str] = {}
+
+
 def _iri(tag: str) -> str:
-    if not tag.startswith("{"):
-        raise NotRdfXml("element or attribute without namespace: %s" % tag)
-    ns, local = tag[1:].split("}", 1)
-    return ns + local
+    """Full IRI of a ``{namespace}local`` name; names repeat, so conversions are kept."""
+    iri = _IRIS.get(tag)
+    if iri is None:
+        if not tag.startswith("{"):
+            raise NotRdfXml("element or attribute without namespace: %s" % tag)
+        ns, local = tag[1:].split("}", 1)
+        if len(_IRIS) > 10_000:
+            _IRIS.clear()
+        iri = _IRIS[tag] = ns + local
+    return iri
 
 
 class _Shredder:
@@ -59,9 +70,10 @@ class _Shredder:
 
     def node(self, el, base, lang) -> tuple[str, str]:
         """Triples of a node element; returns its term and kind."""
-        base = urljoin(base, el.get(_BASE)) if el.get(_BASE) is not None else base
-        lang = el.get(_LANG, lang) or None
         a = el.attrib
+        if _BASE in a:
+            base = urljoin(base, a[_BASE])
+        lang = a.get(_LANG, lang) or None
         if _ABOUT in a:
             subj, kind = urljoin(base, a[_ABOUT]) if base else a[_ABOUT], "iri"
         elif _ID in a:
@@ -71,7 +83,7 @@ class _Shredder:
         else:
             subj, kind = self.bnode(), "bnode"
         tag = _iri(el.tag)
-        if tag != _R[1:-1] + "Description":
+        if tag != _DESCRIPTION:
             self.emit(subj, RDF + "type", tag, "iri")
         self.property_attrs(subj, el, base, lang)
         if el.text and el.text.strip():
@@ -89,7 +101,7 @@ class _Shredder:
 
     def property_attrs(self, subj, el, base, lang):
         for key, val in el.attrib.items():
-            if key in _SYNTAX_ATTRS or key.startswith("{%s}" % XML_NS) or not key.startswith("{"):
+            if key in _SYNTAX_ATTRS or key.startswith(_XML_ATTR) or not key.startswith("{"):
                 continue
             pred = _iri(key)
             if pred == RDF + "type":
@@ -98,9 +110,10 @@ class _Shredder:
                 self.literal(subj, pred, val, None, lang)
 
     def property(self, subj, pred, el, base, lang):
-        base = urljoin(base, el.get(_BASE)) if el.get(_BASE) is not None else base
-        lang = el.get(_LANG, lang) or None
         a = el.attrib
+        if _BASE in a:
+            base = urljoin(base, a[_BASE])
+        lang = a.get(_LANG, lang) or None
         parse_type = a.get(_PARSETYPE)
         children = list(el)
         if parse_type == "Resource":
@@ -129,7 +142,7 @@ class _Shredder:
             obj, kind = self.node(children[0], base, lang)
             self.emit(subj, pred, obj, kind)
         elif _RESOURCE in a or _NODEID in a or any(
-            k not in _SYNTAX_ATTRS and k.startswith("{") and not k.startswith("{%s}" % XML_NS) for k in a
+            k not in _SYNTAX_ATTRS and k.startswith("{") and not k.startswith(_XML_ATTR) for k in a
         ):
             if _RESOURCE in a:
                 obj, kind = (urljoin(base, a[_RESOURCE]) if base else a[_RESOURCE]), "iri"
