@@ -155,3 +155,15 @@ def test_readings_match_brute_force_on_odd_rows(spark, data_dir):
     expected = brute_force_readings([tuple(r) for r in m.collect()])
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from sensorgraph.plans.comfort import comfort
+
+    m = spark.read.parquet(data_dir + "/odd/sensor_messages.parquet").select("msg_id", "home_id", "received_at", "doc")
+    outputs = []
+    for layout in (m.repartition(1), m.repartition(7, "home_id"), m.orderBy(F.col("msg_id").desc()).repartition(3)):
+        r = ingest.to_readings(ingest.parse_documents(layout))
+        top = rank_aqi(windowed(scored_pollutants(r), "1 hour"), ["window_start", "room"], k=3)
+        outputs.append((rows(r), rows(top), rows(comfort(r, "1 hour"))))
+    assert outputs[0] == outputs[1] == outputs[2]
