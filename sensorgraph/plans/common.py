@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from sensorgraph.operators import ingest
 from sensorgraph.session import use_utc
-from sensorgraph.sources.tables import sensor_messages
+from sensorgraph.sources.tables import ingested, sensor_messages
 
 MESSAGE_COLUMNS = ("msg_id", "home_id", "received_at", "doc")
 
@@ -17,14 +17,32 @@ def parsed_messages(spark: SparkSession, base: str, keep_doc: bool = False) -> D
     return ingest.parse_documents(sensor_messages(spark, base).select(*MESSAGE_COLUMNS), keep_doc=keep_doc)
 
 
+READING_COLUMNS = ("msg_id", "home_id", "ts", "room", "sensor", "value_type", "value")
+TRIPLE_COLUMNS = ("msg_id", "ts", "s", "p", "o", "o_kind", "o_dt", "o_lang")
+
+
 def readings(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
     """``msg_id, home_id, ts, room, sensor, value_type, value``: one row per sensor description,
-    optionally only those matching ``where``."""
+    optionally only those matching ``where``.
+
+    When the ingest job has written ``<base>/readings.parquet``, that table is read (``where``
+    then reaches the Parquet scan); otherwise the stored messages are parsed.
+    """
+    use_utc(spark)
+    table = ingested(spark, base, "readings")
+    if table is not None:
+        table = table.select(*READING_COLUMNS)
+        return table.where(where) if where is not None else table
     return ingest.to_readings(parsed_messages(spark, base), where=where)
 
 
 def triples(spark: SparkSession, base: str) -> DataFrame:
-    """``msg_id, ts, s, p, o, o_kind, o_dt, o_lang``: the distinct triples of each message."""
+    """``msg_id, ts, s, p, o, o_kind, o_dt, o_lang``: the distinct triples of each message, from
+    ``<base>/triples.parquet`` when the ingest job wrote it, else parsed from stored messages."""
+    use_utc(spark)
+    table = ingested(spark, base, "triples")
+    if table is not None:
+        return table.select(*TRIPLE_COLUMNS)
     return ingest.to_triples(parsed_messages(spark, base))
 
 

@@ -33,3 +33,14 @@ def connections(spark: SparkSession, base: str) -> DataFrame:
 def score_bands(spark: SparkSession, base: str) -> DataFrame:
     """Caller-supplied scoring bands per scheme and kind of measurement."""
     return read_table(spark, base, "score_bands")
+
+
+def ingested(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """A table the ingest job wrote below ``base`` (``readings`` or ``triples``, partitioned by
+    ``day``), or None when there is none."""
+    path = "%s/%s.parquet" % (base.rstrip("/"), name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    return spark.read.parquet(path)

@@ -167,3 +167,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         top = rank_aqi(windowed(scored_pollutants(r), "1 hour"), ["window_start", "room"], k=3)
         outputs.append((rows(r), rows(top), rows(comfort(r, "1 hour"))))
     assert outputs[0] == outputs[1] == outputs[2]
+
+
+def test_jobs_read_ingested_tables(spark, data_dir, scratch):
+    from sensorgraph.plans import air_quality, ingest as ingest_plans, message_graph
+    from sensorgraph.operators.windows import utc_day
+
+    odd = data_dir + "/odd"
+    m = spark.read.parquet(odd + "/sensor_messages.parquet")
+    ingest_plans.ingest_messages(m, scratch + "/readings.parquet", scratch + "/rejects.parquet")
+    t = ingest.to_triples(ingest.parse_documents(m.select("msg_id", "home_id", "received_at", "doc")))
+    t.withColumn("day", utc_day("ts")).write.partitionBy("day").parquet(scratch + "/triples.parquet")
+    assert rows(air_quality.daily_worst_readings(spark, scratch)) == rows(air_quality.daily_worst_readings(spark, odd))
+
+    def rounded(df):
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows(df)]
+
+    # Sums of doubles may differ in the last bit with the order of addition.
+    assert rounded(message_graph.group_aggregate(spark, scratch)) == rounded(message_graph.group_aggregate(spark, odd))
