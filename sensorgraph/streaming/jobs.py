@@ -180,7 +180,8 @@ def quarantine_stream(messages: DataFrame, sink: str, checkpoint: str, dedup_wit
 
 
 def ingest_tables(messages: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Continuously append triples, readings and rejects tables below ``root``.
+    """Continuously append ``triples.parquet``, ``readings.parquet`` and ``rejects.parquet``
+    tables below ``root``; analytics jobs given ``root`` as their base read them directly.
 
     Each batch appends only rows whose keys are new (readings by ``(msg_id, sensor)``, triples
     and rejects by ``msg_id``), so a replayed batch or a redelivery in a later batch adds nothing.
@@ -192,11 +193,11 @@ def ingest_tables(messages: DataFrame, root: str, checkpoint: str, trigger=None)
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_documents(batch.select(*MESSAGE_COLUMNS), keep_doc=True).persist()
         readings = ingest.to_readings(parsed).withColumn("day", utc_day("ts"))
-        append_new(readings, root + "/readings", ["msg_id", "sensor"])
+        append_new(readings, root + "/readings.parquet", ["msg_id", "sensor"])
         triples = ingest.to_triples(parsed).withColumn("day", utc_day("ts"))
-        append_new(triples, root + "/triples", ["msg_id"])
+        append_new(triples, root + "/triples.parquet", ["msg_id"])
         rejects = ingest.quarantine(parsed).withColumn("day", utc_day("received_at"))
-        append_new(rejects, root + "/rejects", ["msg_id"])
+        append_new(rejects, root + "/rejects.parquet", ["msg_id"])
         parsed.unpersist()
 
     return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
