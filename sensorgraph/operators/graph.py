@@ -222,6 +222,32 @@ def values(sol: DataFrame, rows, var_names, scope=()) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def numeric_aggregates(sol: DataFrame, by, value: Column) -> DataFrame:
+    """COUNT, SUM, AVG, MIN and MAX of a numeric expression per group, as SPARQL computes them.
+
+    ``value`` is NULL where a solution's term is not a number; one such solution makes the sum,
+    average and extremes of its group unbound (an error), while the count still counts it.
+    Every aggregate is a plain partial/final aggregate, so no group is gathered in one place.
+    """
+    agg = sol.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.sum(value).alias("_sum"),
+        F.avg(value).alias("_avg"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
+        F.bool_and(value.isNotNull()).alias("_ok"),
+    )
+    ok = F.col("_ok")
+    return agg.select(
+        *by,
+        "n",
+        F.when(ok, F.col("_sum")).alias("total"),
+        F.when(ok, F.col("_avg")).alias("mean"),
+        F.when(ok, F.col("_min")).alias("lo"),
+        F.when(ok, F.col("_max")).alias("hi"),
+    )
+
+
 def number_rows(df: DataFrame, order, name: str = "rank") -> DataFrame:
     """Number rows 1..n in a total order across the whole table without one task holding it all.
 

@@ -56,19 +56,13 @@ def global_aggregate(spark: SparkSession, base: str) -> DataFrame:
     exploded = msgs.select(*WINDOW, F.explode("triples").alias("t"))
     G = merge(exploded.select(*WINDOW, *[F.col("t")[f].alias(f) for f in g.TERM_COLUMNS]), WINDOW)
     sol = g.join(g.match(G, "?s", VALUE_TYPE, Lit("PM10"), WINDOW), g.match(G, "?s", HAS_VALUE, "?v", WINDOW), WINDOW)
-    x = xsd_double("v")
-    agg = sol.groupBy(*WINDOW).agg(
-        F.count("*").alias("n"),
-        F.sum(x).alias("_sum"),
-        F.max(x).alias("_max"),
-        F.bool_and(x.isNotNull()).alias("_ok"),
-    )
+    agg = g.numeric_aggregates(sol, WINDOW, xsd_double("v"))
     out = windows.join(agg, WINDOW, "left")
     return out.select(
         *WINDOW,
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.when(F.col("n").isNull(), F.lit(0.0)).when(F.col("_ok"), F.col("_sum")).alias("total"),
-        F.when(F.col("_ok"), F.col("_max")).alias("hi"),
+        F.when(F.col("n").isNull(), F.lit(0.0)).otherwise(F.col("total")).alias("total"),
+        "hi",
     )
 
 
@@ -79,18 +73,7 @@ def group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     scope = ["window_start"]
     sol = g.join(g.match(G, "?room", HAS_SENSOR, "?s", scope, node_object=True), g.match(G, "?s", VALUE_TYPE, Lit("PM2p5"), scope), scope)
     sol = g.join(sol, g.match(G, "?s", HAS_VALUE, "?v", scope), scope)
-    x = xsd_double("v")
-    agg = sol.groupBy("window_start", "room").agg(
-        F.count("*").alias("n"),
-        F.sum(x).alias("total"),
-        F.avg(x).alias("mean"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-        F.bool_and(x.isNotNull()).alias("_ok"),
-    )
-    return agg.select(
-        "window_start", "room", "n", *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in ("total", "mean", "lo", "hi")]
-    )
+    return g.numeric_aggregates(sol, ["window_start", "room"], xsd_double("v"))
 
 
 def _daily_graph(spark: SparkSession, base: str, predicates) -> DataFrame:

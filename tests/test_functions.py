@@ -109,3 +109,37 @@ def test_xsd_casts(spark):
     assert str(got["2025-03-01T00:00:00.5Z"][2]) == "2025-03-01 00:00:00.500000"
     for bad in ("2025-03-32T00:00:00Z", "2025-03-01 00:00:00", "1740787200"):
         assert got[bad][2] is None, bad
+
+
+def test_sparql_string_term_and_time_functions(spark):
+    from sensorgraph.functions import terms as fn
+
+    df = spark.createDataFrame(
+        [("Bedroom 1", "en-GB", "2025-03-01T16:01:24+08:00"), ("Hall", "de", "2025-03-01T00:00:00Z"), ("x y z", "", "2025-03-01T00:00:00-05:30")],
+        "l string, lang string, t string",
+    )
+    got = df.select(
+        fn.str_after("l", " ").alias("after"),
+        fn.str_ends("l", "1").alias("ends"),
+        fn.lang_matches("lang", "en").alias("en"),
+        fn.lang_matches("lang", "*").alias("any"),
+        fn.timezone("t").alias("tz"),
+        fn.uuid_iri().alias("u"),
+        fn.rand(7).alias("r"),
+    ).collect()
+    assert [r["after"] for r in got] == ["1", "", "y z"]
+    assert [r["ends"] for r in got] == [True, False, False]
+    assert [r["en"] for r in got] == [True, False, False]
+    assert [r["any"] for r in got] == [True, True, False]
+    assert [r["tz"] for r in got] == ["PT8H", "PT0S", "-PT5H30M"]
+    assert all(r["u"].startswith("urn:uuid:") and len(r["u"]) == 45 for r in got)
+    assert all(0.0 <= r["r"] < 1.0 for r in got)
+
+
+def test_numeric_aggregates_unbind_on_a_non_number(spark):
+    from sensorgraph.functions.xsd import xsd_double
+    from sensorgraph.operators.graph import numeric_aggregates
+
+    sol = spark.createDataFrame([("a", "1"), ("a", "3"), ("b", "2"), ("b", "abc")], "k string, v string")
+    got = {r["k"]: tuple(r)[1:] for r in numeric_aggregates(sol, ["k"], xsd_double("v")).collect()}
+    assert got == {"a": (2, 4.0, 2.0, 1.0, 3.0), "b": (2, None, None, None, None)}
