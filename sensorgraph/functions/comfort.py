@@ -17,25 +17,25 @@ def _finite(x: Column) -> Column:
     return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
-def comfort_raw(t, h, wind=0.0, formula: str = "code") -> Column:
+def comfort_raw(t, h, wind=0.0, humidity: str = "fraction") -> Column:
     """Unrounded comfort index in doubles; NULL where it is not finite (t = 45).
 
     ``(1.818t + 18.18)(0.88 + 0.002(h/100)) + (t - 32)/(45 - t) - 3.2v + 18.2`` with ``t`` in
-    degrees Celsius, ``h`` in percent and wind speed ``v``. ``formula='documented'`` uses
-    ``0.002h`` in place of ``0.002(h/100)``.
+    degrees Celsius, ``h`` in percent and wind speed ``v``. With ``humidity='percent'`` the
+    humidity term is ``0.002h`` instead of ``0.002(h/100)``.
     """
     t, h = col_of(t), col_of(h)
     v = wind if isinstance(wind, Column) else F.lit(float(wind))
-    humid = h / F.lit(100.0) if formula == "code" else h
+    humid = h / F.lit(100.0) if humidity == "fraction" else h
     first = (F.lit(1.818) * t + F.lit(18.18)) * (F.lit(0.88) + F.lit(0.002) * humid)
     second = F.try_divide(t - F.lit(32.0), F.lit(45.0) - t)
     raw = first + second - F.lit(3.2) * v + F.lit(18.2)
     return F.when(t != F.lit(45.0), _finite(raw))
 
 
-def comfort_index(t, h, wind=0.0, formula: str = "code") -> Column:
+def comfort_index(t, h, wind=0.0, humidity: str = "fraction") -> Column:
     """Integer comfort index, rounded half away from zero; NULL at t = 45 or a non-finite result."""
-    return round_half_away(comfort_raw(t, h, wind, formula))
+    return round_half_away(comfort_raw(t, h, wind, humidity))
 
 
 def comfort_level(index) -> Column:

@@ -35,7 +35,8 @@ def climate_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comfort_index(spark: SparkSession, base: str) -> DataFrame:
-    """Comfort index of hourly pairs, by the code's formula and by the documented one."""
+    """Comfort index of hourly pairs, with humidity as a fraction in the humidity term and, as
+    ``documented_index``, with humidity in percent."""
     p = pairs(readings(spark, base, climate_readings()), HOUR)
     return p.select(
         "window_start",
@@ -43,7 +44,7 @@ def comfort_index(spark: SparkSession, base: str) -> DataFrame:
         "t",
         "h",
         index_of("t", "h").alias("comfort_index"),
-        index_of("t", "h", formula="documented").alias("documented_index"),
+        index_of("t", "h", humidity="percent").alias("documented_index"),
     )
 
 

@@ -63,7 +63,7 @@ def test_comfort_vectors(spark):
     out = df.select(
         "*",
         comfort_index("t", "h").alias("gi"),
-        comfort_index("t", "h", formula="documented").alias("gd"),
+        comfort_index("t", "h", humidity="percent").alias("gd"),
         temp_humidity_index("t", "h").alias("gt"),
     ).withColumn("gl", comfort_level("gi"))
     for r in out.collect():
