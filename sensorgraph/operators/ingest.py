@@ -129,16 +129,18 @@ def reading_structs(trip="triples") -> Column:
     return F.transform(_sensors(trip), one)
 
 
-def to_triples(parsed: DataFrame, ids=("msg_id",), time_fallback: str = "received_at") -> DataFrame:
+def to_triples(parsed: DataFrame, ids=("msg_id",), time_fallback: str = "received_at", collapse: bool = True) -> DataFrame:
     """Distinct triples of every parsed message: ``*ids, ts, s, p, o, o_kind, o_dt, o_lang``.
 
-    ``ts`` is the message time (``message_time``). Copies of a delivery collapse here, since the
-    result is a set per message.
+    ``ts`` is the message time (``message_time``). The parser already gives each document's
+    triples once; copies of a delivery collapse here. With ``collapse=False`` that shuffle is
+    skipped, for callers that take a distinct of their own afterwards (window graphs do).
     """
     rows = parsed.where(F.col("parsed")).select(
         *ids, message_time("triples", time_fallback).alias("ts"), F.explode("triples").alias("t")
     )
-    return rows.select(*ids, "ts", *[F.col("t")[f].alias(f) for f in TRIPLE_FIELDS]).distinct()
+    out = rows.select(*ids, "ts", *[F.col("t")[f].alias(f) for f in TRIPLE_FIELDS])
+    return out.distinct() if collapse else out
 
 
 def to_readings(

@@ -36,14 +36,15 @@ def readings(spark: SparkSession, base: str, where: Column | None = None) -> Dat
     return ingest.to_readings(parsed_messages(spark, base), where=where)
 
 
-def triples(spark: SparkSession, base: str) -> DataFrame:
+def triples(spark: SparkSession, base: str, collapse: bool = True) -> DataFrame:
     """``msg_id, ts, s, p, o, o_kind, o_dt, o_lang``: the distinct triples of each message, from
-    ``<base>/triples.parquet`` when the ingest job wrote it, else parsed from stored messages."""
+    ``<base>/triples.parquet`` when the ingest job wrote it, else parsed from stored messages.
+    ``collapse=False`` leaves copies of a delivery in, for callers that take a distinct anyway."""
     use_utc(spark)
     table = ingested(spark, base, "triples")
     if table is not None:
         return table.select(*TRIPLE_COLUMNS)
-    return ingest.to_triples(parsed_messages(spark, base))
+    return ingest.to_triples(parsed_messages(spark, base), collapse=collapse)
 
 
 def rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ def window_graphs(
 ) -> DataFrame:
     """Merged graphs of tumbling (or sliding) windows on the message time, optionally holding
     only the triples of the given predicates (the ones a query's patterns use)."""
-    t = triples(spark, base)
+    t = triples(spark, base, collapse=False)
     if predicates is not None:
         t = t.where(F.col("p").isin(*predicates))
     return merge(windowed(t, size, slide), WINDOW)
@@ -68,7 +68,7 @@ def global_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 def group_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Per room and UTC hour: count, sum, mean, min and max of fine-particle values."""
-    t = triples(spark, base).where(F.col("p").isin(HAS_SENSOR, VALUE_TYPE, HAS_VALUE))
+    t = triples(spark, base, collapse=False).where(F.col("p").isin(HAS_SENSOR, VALUE_TYPE, HAS_VALUE))
     G = materialize(merge(t.withColumn("window_start", utc_hour("ts")), ["window_start"]))
     scope = ["window_start"]
     sol = g.join(g.match(G, "?room", HAS_SENSOR, "?s", scope, node_object=True), g.match(G, "?s", VALUE_TYPE, Lit("PM2p5"), scope), scope)
@@ -77,7 +77,7 @@ def group_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _daily_graph(spark: SparkSession, base: str, predicates) -> DataFrame:
-    t = triples(spark, base).where(F.col("p").isin(*predicates))
+    t = triples(spark, base, collapse=False).where(F.col("p").isin(*predicates))
     return merge(t.withColumn("day", utc_day("ts")), ["day"])
 
 
@@ -115,13 +115,13 @@ def room_values(spark: SparkSession, base: str) -> DataFrame:
 def graph_union(spark: SparkSession, base: str) -> DataFrame:
     """Set union of the home descriptions and the graph of all messages."""
     homes = g.normalise_home_graph(home_graph(spark, base))
-    msgs = triples(spark, base).select(*g.TERM_COLUMNS)
+    msgs = triples(spark, base, collapse=False).select(*g.TERM_COLUMNS)
     return homes.unionByName(msgs).distinct()
 
 
 def datetime_functions(spark: SparkSession, base: str) -> DataFrame:
     """Date and time parts of every sampling-time literal, in the literal's own offset."""
-    lex = triples(spark, base).where(F.col("p") == SAMPLING_TIME).select("o").distinct()
+    lex = triples(spark, base, collapse=False).where(F.col("p") == SAMPLING_TIME).select("o").distinct()
     return lex.select("o", *fn.datetime_parts("o"))
 
 
