@@ -94,33 +94,48 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_file_position(raw: DataFrame) -> DataFrame:
-    """Add ``file`` and ``_block`` (the start of the file split a record was read from)."""
-    return raw.withColumn("file", F.col("_metadata.file_path")).withColumn("_block", F.col("_metadata.file_block_start"))
+    """Add ``file``, ``_block`` (the start of the file split a record was read from) and
+    ``_size`` (the file's length in bytes)."""
+    return (
+        raw.withColumn("file", F.col("_metadata.file_path"))
+        .withColumn("_block", F.col("_metadata.file_block_start"))
+        .withColumn("_size", F.col("_metadata.file_size"))
+    )
 
 
 def split_pieces(raw: DataFrame) -> DataFrame:
     """Number and finish the records of a ``lineSep``-split text read (see ``read_documents``).
 
-    ``raw`` holds ``value, file, _block``. A record's number is the count of records in earlier
-    splits of its file (from a small table with one row per split) plus its position in its own
-    split; records of a split are contiguous in one task, so no task ever holds a whole file.
+    ``raw`` holds ``value, file, _block, _size``. A record's number is the count of records in
+    earlier splits of its file (from a small table with one row per split) plus its position in
+    its own split; records of a split are contiguous in one task, so no task ever holds a whole
+    file. Whether the file's last record was closed by a tag follows from the byte counts: the
+    file's length minus the bytes of its records is the bytes of the tags it holds.
     """
-    extra = [c for c in raw.columns if c not in ("value", "file", "_block")]
+    extra = [c for c in raw.columns if c not in ("value", "file", "_block", "_size")]
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     blocks = raw.groupBy("file", "_block").agg(
-        F.count("*").alias("_n"), F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1")
+        F.count("*").alias("_n"),
+        F.min("_pos").alias("_p0"),
+        F.max("_pos").alias("_p1"),
+        F.sum(F.octet_length("value")).alias("_bytes"),
+        F.max("_size").alias("_size"),
     )
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file")
+    tag_bytes = len(CLOSING_TAG.encode("utf-8"))
+    tags = (F.max("_size").over(whole) - F.sum("_bytes").over(whole)) / F.lit(tag_bytes)
     blocks = blocks.select(
         "file",
         "_block",
         "_p0",
         "_p1",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
-        (F.col("_block") == F.max("_block").over(Window.partitionBy("file"))).alias("_last_block"),
+        (F.col("_block") == F.max("_block").over(whole)).alias("_last_block"),
+        (tags < F.sum("_n").over(whole)).alias("_open_tail"),
     )
     rows = raw.join(blocks, ["file", "_block"])
-    last = F.col("_last_block") & (F.col("_pos") == F.col("_p1"))
+    last = F.col("_last_block") & (F.col("_pos") == F.col("_p1")) & F.col("_open_tail")
     body = F.btrim(F.col("value"), F.lit(WHITE))
     doc = F.when(last, body).otherwise(F.btrim(F.concat(F.col("value"), F.lit(CLOSING_TAG)), F.lit(WHITE)))
     return rows.where(~last | (body != "")).select(

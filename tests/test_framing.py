@@ -49,3 +49,14 @@ def test_read_documents(spark, scratch):
         (3, "</rdf:RDF>"),  # an indented tag ends a piece too
         (4, DOC[0][:20]),  # the text after the last tag is a final piece
     ]
+
+
+def test_file_ending_exactly_at_a_closing_tag(spark, scratch):
+    folder = os.path.join(scratch, "exact")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("A</rdf:RDF>B</rdf:RDF>")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as f:
+        f.write("A</rdf:RDF>é B")
+    got = {(os.path.basename(r["file"]), r["seq"], r["doc"]) for r in read_documents(spark, folder).collect()}
+    assert got == {("a.txt", 1, "A</rdf:RDF>"), ("a.txt", 2, "B</rdf:RDF>"), ("b.txt", 1, "A</rdf:RDF>"), ("b.txt", 2, "é B")}
