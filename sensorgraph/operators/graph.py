@@ -51,7 +51,8 @@ def normalise_home_graph(home_graph: DataFrame, keep_home: bool = False) -> Data
     collapse unless ``keep_home`` asks for the home of each triple too.
     """
     def node(c: str, kind: Column) -> Column:
-        return F.when(kind, F.concat(F.lit("_:"), F.col("home_id").cast("string"), F.lit(":"), F.expr("substring(%s, 3)" % c))).otherwise(F.col(c))
+        scoped = F.concat(F.lit("_:"), F.col("home_id").cast("string"), F.lit(":"), F.substring(F.col(c), 3, 1 << 30))
+        return F.when(kind, scoped).otherwise(F.col(c))
 
     g = home_graph.select(
         "home_id",
@@ -204,14 +205,20 @@ def values(sol: DataFrame, rows, var_names, scope=()) -> DataFrame:
     join by equality on it, and each ``UNDEF`` row extends every solution with its constants.
     """
     shared = [v for v in var_names if v in variables(sol)]
+
+    def equals(v: str, const) -> Column:
+        lit = const if isinstance(const, Lit) else Lit(const)
+        if v + "_kind" in sol.columns:
+            return _term_filter(v, v + "_kind", v + "_dt", v + "_lang", lit)
+        return F.col(v) == lit.text
+
     parts = []
     for row in rows:
         binding = dict(zip(var_names, row))
         cond = F.lit(True)
         for v in shared:
             if binding[v] is not None:
-                c = binding[v]
-                cond &= _term_filter(v, v + "_kind", v + "_dt", v + "_lang", c if isinstance(c, Lit) else Lit(c)) if v + "_kind" in sol.columns else (F.col(v) == (c.text if isinstance(c, Lit) else c))
+                cond &= equals(v, binding[v])
         ext = sol.where(cond)
         for v in var_names:
             if v in shared:
