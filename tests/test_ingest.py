@@ -185,3 +185,20 @@ def test_jobs_read_ingested_tables(spark, data_dir, scratch):
 
     # Sums of doubles may differ in the last bit with the order of addition.
     assert rounded(message_graph.group_aggregate(spark, scratch)) == rounded(message_graph.group_aggregate(spark, odd))
+
+
+def test_ingest_is_idempotent_over_overlapping_batches(spark, data_dir, scratch):
+    from sensorgraph.plans import ingest as ingest_plans
+
+    m = spark.read.parquet(data_dir + "/odd/sensor_messages.parquet")
+    cut = m.selectExpr("percentile_approx(unix_micros(received_at), 0.5)").first()[0]
+    first_half = m.where(F.unix_micros("received_at") <= cut)
+    for batch in (first_half, m, m):
+        ingest_plans.ingest_messages(batch, scratch + "/readings.parquet", scratch + "/rejects.parquet")
+    stored = spark.read.parquet(scratch + "/readings.parquet").drop("day")
+    expected = ingest.to_readings(ingest.parse_documents(m.select("msg_id", "home_id", "received_at", "doc")))
+    assert rows(stored.select(*expected.columns)) == rows(expected)
+    rejects = spark.read.parquet(scratch + "/rejects.parquet")
+    assert rejects.count() == rejects.select("msg_id").distinct().count() == ingest.quarantine(
+        ingest.parse_documents(m.select("msg_id", "home_id", "received_at", "doc"), keep_doc=True)
+    ).count()
