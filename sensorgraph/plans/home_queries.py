@@ -575,7 +575,7 @@ SELECT o, o_dt, o_lang,
          THEN CAST(trunc(try_cast({_TRIMMED} AS DOUBLE)) AS BIGINT) END) END AS as_integer,
   CASE WHEN o_lang IS NULL AND regexp_full_match({_TRIMMED},
          '-?[0-9]{{4,}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
-       THEN try_cast({_TRIMMED} AS TIMESTAMPTZ) END AS as_datetime
+       THEN timezone('UTC', try_cast({_TRIMMED} AS TIMESTAMPTZ)) END AS as_datetime
 FROM (SELECT DISTINCT o, o_dt, o_lang FROM g WHERE o_kind = 'literal')"""
 
 OFFSET_LOGIC_SQL = HOME_GRAPH_CTE + f""",

@@ -67,12 +67,12 @@ t AS (
 
 FRAMED_MESSAGES_SQL = NUMBERED_LINES_CTE + """
 SELECT conn_id, msg_seq, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
-       arg_max(arrived_at, line_no) AS arrived_at, string_agg(line, '' ORDER BY line_no) AS doc
+       timezone('UTC', arg_max(arrived_at, line_no)) AS arrived_at, string_agg(line, '' ORDER BY line_no) AS doc
 FROM t WHERE msg_seq <= total GROUP BY conn_id, msg_seq"""
 
 CONNECTION_HEALTH_SQL = NUMBERED_LINES_CTE + """,
 per AS (SELECT conn_id, max(total) AS messages, count(*) AS lines, count(*) FILTER (WHERE msg_seq > total) AS tail_lines,
                max(arrived_at) AS last_arrival FROM t GROUP BY conn_id)
 SELECT c.conn_id, c.home_id, coalesce(p.messages, 0) AS messages, coalesce(p.lines, 0) AS lines,
-       coalesce(p.tail_lines, 0) AS tail_lines, c.closed_at IS NULL AS dropped, p.last_arrival
+       coalesce(p.tail_lines, 0) AS tail_lines, c.closed_at IS NULL AS dropped, timezone('UTC', p.last_arrival) AS last_arrival
 FROM connections c LEFT JOIN per p USING (conn_id)"""
