@@ -63,7 +63,7 @@ def test_socket_air_quality_matches_plain_python(spark, data_dir):
     for t in ("stream_lines", "connections"):
         con.execute("CREATE VIEW %s AS SELECT * FROM '%s/%s.parquet'" % (t, base, t))
     framed = con.sql(
-        "SELECT f.conn_id, f.msg_seq, c.home_id, timezone('UTC', f.arrived_at), f.doc FROM (%s) f "
+        "SELECT f.conn_id, f.msg_seq, c.home_id, f.arrived_at, f.doc FROM (%s) f "
         "LEFT JOIN connections c USING (conn_id)" % sockets.FRAMED_MESSAGES_SQL
     ).fetchall()
     keyed = [("%d-%d" % (c, s), h, ts, doc) for c, s, h, ts, doc in framed]
