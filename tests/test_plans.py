@@ -38,3 +38,11 @@ def test_text_filters_push_down_and_prune(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(doc" in text
     assert "home_id" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from sensorgraph.__main__ import jobs, main
+
+    assert {"daily_worst_readings", "path_closure", "frame_lines"} <= set(jobs())
+    main(["daily_worst_readings", data_dir + "/sf0.001", scratch + "/out"])
+    assert spark.read.parquet(scratch + "/out").count() == air_quality.daily_worst_readings(spark, data_dir + "/sf0.001").count()
