@@ -1,7 +1,7 @@
 """Run one job and write its result: ``python -m sensorgraph <job> <base_folder> <output>``.
 
-With spark-submit: ``spark-submit --py-files sensorgraph.zip -m sensorgraph ...`` or a one-line
-driver file calling ``sensorgraph.__main__.main()``. The session comes from the submitting
+With spark-submit, ship the package with ``--py-files sensorgraph.zip`` and submit a one-line
+driver file that calls ``sensorgraph.__main__.main()``. The session comes from the submitting
 environment (master, ``spark.checkpoint.dir`` and the rest of the configuration).
 """
 
