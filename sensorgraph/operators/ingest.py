@@ -84,18 +84,37 @@ def message_time(trip="triples", fallback="received_at") -> Column:
     return F.coalesce(F.array_min(times), F.col(fallback) if isinstance(fallback, str) else fallback)
 
 
-def _sensors(trip: Column) -> Column:
-    return F.array_distinct(F.transform(_with(trip, VALUE_TYPE), lambda t: t["s"]))
+PARTS = ("_types", "_values", "_links", "_times")
 
 
-def reject_reason(trip="triples", parsed="parsed") -> Column:
-    """Why a message yields no readings: malformed, missing_value, not_numeric; NULL when it is fine."""
-    trip = F.col(trip) if isinstance(trip, str) else trip
-    values = _with(trip, HAS_VALUE)
-    missing = F.exists(
-        _sensors(trip), lambda s: ~F.exists(values, lambda t: t["s"] == s)
+def with_reading_parts(parsed: DataFrame, trip: str = "triples") -> DataFrame:
+    """Add the triples readings are built from, each typed once per message: ``_types``
+    (valueType triples), ``_values`` (subject and hasValue as a finite double or NULL),
+    ``_links`` (hasSensor triples to a node) and ``_times`` (subject and samplingTime as a UTC
+    timestamp or NULL). ``reject_reason`` and ``reading_structs`` read these columns.
+
+    They are separate columns rather than expressions inside the per-sensor lambdas, so each
+    triple is filtered and converted once, not once per sensor of its message.
+    """
+    t = F.col(trip)
+    return parsed.select(
+        "*",
+        _with(t, VALUE_TYPE).alias("_types"),
+        F.transform(_with(t, HAS_VALUE), lambda x: F.struct(x["s"].alias("s"), xsd_double(x["o"]).alias("v"))).alias("_values"),
+        F.filter(_with(t, HAS_SENSOR), lambda x: x["o_kind"] != F.lit("literal")).alias("_links"),
+        F.transform(_with(t, SAMPLING_TIME), lambda x: F.struct(x["s"].alias("s"), xsd_datetime(x["o"]).alias("v"))).alias("_times"),
     )
-    not_numeric = F.exists(values, lambda t: xsd_double(t["o"]).isNull())
+
+
+def _sensors() -> Column:
+    return F.array_distinct(F.transform("_types", lambda t: t["s"]))
+
+
+def reject_reason(parsed: str = "parsed") -> Column:
+    """Why a message yields no readings: malformed, missing_value, not_numeric; NULL when it is
+    fine. Needs the columns of ``with_reading_parts``."""
+    missing = F.exists(_sensors(), lambda s: ~F.exists("_values", lambda v: v["s"] == s))
+    not_numeric = F.exists("_values", lambda v: v["v"].isNull())
     return (
         F.when(~F.col(parsed), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_VALUE))
@@ -103,30 +122,27 @@ def reject_reason(trip="triples", parsed="parsed") -> Column:
     )
 
 
-def reading_structs(trip="triples") -> Column:
+def reading_structs() -> Column:
     """One struct per subject with ``p:valueType``: sensor, value_type, value, room, ts.
 
     Repeated properties take their smallest value; the room is the smallest subject linking to
     the sensor through ``p:hasSensor``; ``ts`` is the sensor's own sampling time, if valid.
+    Needs the columns of ``with_reading_parts``.
     """
-    trip = F.col(trip) if isinstance(trip, str) else trip
-    types, values, times = _with(trip, VALUE_TYPE), _with(trip, HAS_VALUE), _with(trip, SAMPLING_TIME)
-    links = F.filter(_with(trip, HAS_SENSOR), lambda t: t["o_kind"] != F.lit("literal"))
+
+    def smallest(part: str, match, value):
+        return F.array_min(F.transform(F.filter(part, match), value))
 
     def one(s):
         return F.struct(
             s.alias("sensor"),
-            F.array_min(F.transform(F.filter(types, lambda t: t["s"] == s), lambda t: t["o"])).alias("value_type"),
-            F.array_min(F.transform(F.filter(values, lambda t: t["s"] == s), lambda t: xsd_double(t["o"]))).alias(
-                "value"
-            ),
-            F.array_min(F.transform(F.filter(links, lambda t: t["o"] == s), lambda t: t["s"])).alias("room"),
-            F.array_min(F.transform(F.filter(times, lambda t: t["s"] == s), lambda t: xsd_datetime(t["o"]))).alias(
-                "ts"
-            ),
+            smallest("_types", lambda t: t["s"] == s, lambda t: t["o"]).alias("value_type"),
+            smallest("_values", lambda t: t["s"] == s, lambda t: t["v"]).alias("value"),
+            smallest("_links", lambda t: t["o"] == s, lambda t: t["s"]).alias("room"),
+            smallest("_times", lambda t: t["s"] == s, lambda t: t["v"]).alias("ts"),
         )
 
-    return F.transform(_sensors(trip), one)
+    return F.transform(_sensors(), one)
 
 
 def to_triples(parsed: DataFrame, ids=("msg_id",), time_fallback: str = "received_at", collapse: bool = True) -> DataFrame:
@@ -154,7 +170,7 @@ def to_readings(
     are collapsed, so only the readings a job needs reach that shuffle. Copies are whole-row
     equal, so a hash ``distinct`` collapses them.
     """
-    ok = parsed.where(F.col("parsed")).where(reject_reason().isNull())
+    ok = with_reading_parts(parsed.where(F.col("parsed"))).where(reject_reason().isNull())
     rows = ok.select(*ids, *keep, time_fallback, F.explode(reading_structs()).alias("r"))
     out = rows.select(
         *ids,
@@ -172,7 +188,7 @@ def to_readings(
 
 def quarantine(parsed: DataFrame, ids=("msg_id",), keep=("home_id", "received_at", "doc")) -> DataFrame:
     """Messages that yield no readings, with the first reason that applies; one row per id."""
-    bad = parsed.select(*ids, *keep, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    bad = with_reading_parts(parsed).select(*ids, *keep, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
     return bad.dropDuplicates(list(ids))
 
 
@@ -182,5 +198,7 @@ def persist_parsed(parsed: DataFrame, doc: str = "doc") -> DataFrame:
 
     Call ``unpersist()`` when the outputs are written; a lost executor's share is recomputed.
     """
-    slim = parsed.withColumn(doc, F.when(reject_reason().isNotNull(), F.col(doc))) if doc in parsed.columns else parsed
-    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+    if doc in parsed.columns:
+        keep_text = F.when(reject_reason().isNotNull(), F.col(doc))
+        parsed = with_reading_parts(parsed).withColumn(doc, keep_text).drop(*PARTS)
+    return parsed.persist(StorageLevel.MEMORY_AND_DISK)

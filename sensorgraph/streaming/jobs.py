@@ -42,7 +42,7 @@ def stream_documents(spark: SparkSession, folder: str, schema, files_per_batch:
 def readings_of(messages: DataFrame) -> DataFrame:
     """Readings of a message stream (no de-duplication; the windowed stages group copies)."""
     parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS), keep_doc=False)
-    ok = parsed.where(F.col("parsed")).where(ingest.reject_reason().isNull())
+    ok = ingest.with_reading_parts(parsed.where(F.col("parsed"))).where(ingest.reject_reason().isNull())
     rows = ok.select("msg_id", "home_id", "received_at", F.explode(ingest.reading_structs()).alias("r"))
     return rows.select(
         "msg_id",
@@ -151,7 +151,7 @@ def formaldehyde_feed(messages: DataFrame, sink: str, checkpoint: str, dedup_wit
         .withWatermark("received_at", dedup_within)
         .dropDuplicatesWithinWatermark(["msg_id"])
     )
-    parsed = ingest.parse_documents(kept, keep_doc=True)
+    parsed = ingest.with_reading_parts(ingest.parse_documents(kept, keep_doc=True))
     ok = F.col("parsed") & ingest.reject_reason().isNull()
     hcho = F.filter(ingest.reading_structs(), lambda r: r["value_type"] == F.lit(FORMALDEHYDE))
     rows = parsed.select("msg_id", "received_at", "doc", F.explode_outer(F.when(ok, hcho)).alias("r"))
@@ -174,7 +174,8 @@ def quarantine_stream(messages: DataFrame, sink: str, checkpoint: str, dedup_wit
         messages.select(*MESSAGE_COLUMNS).withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["msg_id"]),
         keep_doc=True,
     )
-    bad = parsed.select(*MESSAGE_COLUMNS, ingest.reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    bad = ingest.with_reading_parts(parsed).select(*MESSAGE_COLUMNS, ingest.reject_reason().alias("reason"))
+    bad = bad.where(F.col("reason").isNotNull())
     writer = bad.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
