@@ -194,9 +194,9 @@ def ingest_tables(messages: DataFrame, root: str, checkpoint: str, trigger=None)
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_documents(batch.select(*MESSAGE_COLUMNS), keep_doc=True).persist()
         readings = ingest.to_readings(parsed).withColumn("day", utc_day("ts"))
-        append_new(readings, root + "/readings.parquet", ["msg_id", "sensor"])
+        append_new(readings, root + "/readings.parquet", ["msg_id", "sensor"], sort_by=("value_type", "room"))
         triples = ingest.to_triples(parsed).withColumn("day", utc_day("ts"))
-        append_new(triples, root + "/triples.parquet", ["msg_id"])
+        append_new(triples, root + "/triples.parquet", ["msg_id"], sort_by=("p",))
         rejects = ingest.quarantine(parsed).withColumn("day", utc_day("received_at"))
         append_new(rejects, root + "/rejects.parquet", ["msg_id"])
         parsed.unpersist()
