@@ -46,3 +46,11 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     assert {"daily_worst_readings", "path_closure", "frame_lines"} <= set(jobs())
     main(["daily_worst_readings", data_dir + "/sf0.001", scratch + "/out"])
     assert spark.read.parquet(scratch + "/out").count() == air_quality.daily_worst_readings(spark, data_dir + "/sf0.001").count()
+
+
+def test_window_graph_patterns_do_not_reparse(spark, data_dir):
+    from sensorgraph.plans import message_graph
+
+    for q in (message_graph.room_values, message_graph.group_aggregate, message_graph.distinct_aggregate):
+        text = plan(q(spark, data_dir + "/sf0.001"))
+        assert text.count("MapInArrow") == 0, q.__name__  # patterns read the materialized graph
