@@ -147,6 +147,13 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.withColumn("offset", offset).select(*pieces.columns, "sequence_id", "offset")
 
 
+def packed_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """All pieces of ``docs`` with their token ids and their places in packed sequences."""
+    pieces = token_pieces(docs, tokenizer or tokenizer_path()).withColumn("piece", F.monotonically_increasing_id())
+    pieces = saved(pieces, "tokens")
+    return pack_pieces(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
+
+
 def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
