@@ -27,7 +27,7 @@ from sensorgraph.session import broadcast_if_small
 COUNTERS, COUNTER_PARTS = 1 << 22, 256
 SIZE_CLASS = 1.5  # each class of set sizes ends at so many times its beginning
 PART_SHINGLES = 3  # in each part of a class's largest sets
-BLOCK_SHINGLES = 2_000_000  # shingles that one task compares at once; larger groups are compared block by block
+BLOCK_SHINGLES = 500_000  # shingles that one task compares at once; larger groups are compared block by block
 LEADERS = 16
 BROADCAST_ROWS = 1_000_000
 
@@ -183,7 +183,7 @@ def _links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     for batch in batches:
         for group, doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2))):
-            if group != last and held > BLOCK_SHINGLES // 4:  # several small groups are compared together
+            if group != last and held > BLOCK_SHINGLES // 2:  # several small groups are compared together
                 yield links()
                 ids, sets, held = [], [], 0
             ids.append(doc)
