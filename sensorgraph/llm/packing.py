@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for lo, hi in text_slices(texts, 8 << 20):
+            for lo, hi in text_slices(texts, 4 << 20):
                 rows = []
                 for doc, ids in zip(batch.column(0)[lo:hi].to_pylist(), encoder.encode(texts[lo:hi].to_pylist())):
                     ids += end

@@ -193,15 +193,8 @@ def _links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield links()
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
-
-    Two documents link when their sets of distinct five-word shingles have a Jaccard similarity of 0.8 or more. The
-    component is the least doc_id that a document reaches over links, its own included. A text of one to four words
-    is one shingle; a null text, or one without words, has none and links to nothing. Rows that repeat a doc_id stay
-    and count as linked. Other columns are not read.
-    """
-    docs = docs.select("doc_id", "text")
+def _described(docs: DataFrame) -> DataFrame:
+    """doc_id, number of shingles, two checksums of the set, and its group keys."""
     frequent = frequent_shingles(docs)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,27 +212,60 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_shingles", "one", "two", "keys"],
             )
 
-    described = saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, one long, two long, keys array<long>"), "shingles")
+    return saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, one long, two long, keys array<long>"), "shingles")
+
+
+def _groups(described: DataFrame) -> DataFrame:
+    """doc_id, group and the group's number of shingles, of documents that share keys with others."""
+    least = F.min("a").over(Window.partitionBy("key"))
+    meetings = described.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")).select("a", least.alias("b")).where("a != b")
+    members = connected_components(meetings).join(described.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("held"))
+    return saved(members.join(sizes, "component").select("doc_id", F.col("component").alias("group"), "held"), "groups")
+
+
+def _split_groups(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """Groups of ``described``, with those too large for one task divided again as far as they can be.
+
+    Passages that a few dozen documents share can chain unlike documents into one large group. Among the
+    group's own documents such passages stand out, so new keys avoid them.
+    """
+    groups, done, before = _groups(described), None, None
+    while True:
+        large = F.col("held") > BLOCK_SHINGLES
+        held = groups.where(large).agg(F.count(F.lit(1))).first()[0]
+        if not held or (before and held > 0.8 * before):
+            return groups if done is None else done.union(groups)
+        small = groups.where(~large)
+        done, before = small if done is None else done.union(small), held
+        members = broadcast_if_small(groups.where(large).select("doc_id"), BROADCAST_ROWS)
+        groups = _groups(_described(docs.join(members, "doc_id", "left_semi")))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document.
+
+    Two documents link when their sets of distinct five-word shingles have a Jaccard similarity of 0.8 or more. The
+    component is the least doc_id that a document reaches over links, its own included. A text of one to four words
+    is one shingle; a null text, or one without words, has none and links to nothing. Rows that repeat a doc_id stay
+    and count as linked. Other columns are not read.
+    """
+    docs = docs.select("doc_id", "text")
+    described = _described(docs)
     filled = described.where("n_shingles > 0")
     # Equal sets are one set from here on, that of the least doc_id.
     same = ["one", "two", "n_shingles"]
     firsts = filled.groupBy(same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = saved(filled.join(firsts, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b"), "copies")
     distinct = filled.join(broadcast_if_small(copies, BROADCAST_ROWS), F.col("doc_id") == F.col("a"), "left_anti")
-
-    least = F.min("a").over(Window.partitionBy("key"))
-    meetings = distinct.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")).select("a", least.alias("b")).where("a != b")
-    groups = connected_components(meetings)
-    sizes = groups.join(described.select("doc_id", "n_shingles"), groups["node"] == F.col("doc_id")).groupBy("component").agg(F.sum("n_shingles").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_SHINGLES)
-    members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", blocks.alias("blocks"))
-    members = broadcast_if_small(saved(members, "members"), BROADCAST_ROWS)
+    members = _split_groups(docs, distinct).withColumn("blocks", F.ceil(F.col("held") / BLOCK_SHINGLES))
 
     # Each two blocks of a group meet in one task; nearly all groups have one block.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = docs.join(members, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = F.struct("component", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))
-    dealt = dealt.select(F.xxhash64(group).alias("group"), "doc_id", "text").repartition("group").sortWithinPartitions("group")
+    dealt = docs.join(broadcast_if_small(members, BROADCAST_ROWS), "doc_id")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    task = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
+    dealt = dealt.select(task.alias("task"), "doc_id", "text").repartition("task").sortWithinPartitions("task")
     links = dealt.mapInArrow(_links_in_groups, "a long, b long")
 
     found = connected_components(copies.union(links))

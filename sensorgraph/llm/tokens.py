@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000  # about 200 MB in each Python worker
+CACHED_WORDS = 400_000  # about 80 MB in each Python worker
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
