@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgraph.functions.xsd import col_of
+from sensorgraph.session import broadcast_if_small
 
 # Sub-index values at the breakpoints of China's ambient air-quality index.
 INDEX_BREAKPOINTS = (0, 50, 100, 150, 200, 300, 400, 500)
@@ -22,8 +23,8 @@ TOP_INDEX = 500
 
 
 def round_half_away(x: Column) -> Column:
-    """Round a double to the nearest integer, halves away from zero, as an int."""
-    return F.round(x, 0).cast("int")
+    """Round a double to the nearest integer, halves away from zero, as an int; NULL beyond its range."""
+    return F.round(x, 0).try_cast("int")
 
 
 def _segments(value: Column, conc: tuple) -> Column:
@@ -42,8 +43,8 @@ def aqi(value_type, value) -> Column:
 
     The first segment whose upper concentration is at least the value is used, so values at or
     below zero extrapolate the first segment. Above the last breakpoint the index is 500. A type
-    other than the six pollutants (matched exactly) gives -1; a NULL, NaN or infinite value gives
-    NULL.
+    other than the six pollutants (matched exactly) gives -1; a NULL, NaN or infinite value, or one
+    so far below zero that its index is no int, gives NULL.
     """
     vt, v = col_of(value_type), col_of(value)
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
@@ -62,8 +63,8 @@ def score_by_bands(readings: DataFrame, bands: DataFrame, value_col: str = "valu
     conc_hi``; values at or below zero use band 1; the open top band (NULL ``conc_hi``) scores
     its ``index_hi``. Readings of types without bands are dropped.
 
-    The band table is small by nature (a handful of bands per kind of measurement), so it is
-    broadcast; each reading meets only the bands of its type.
+    Each reading meets only the bands of its type. The band table is broadcast when its checked size
+    allows, as that of any usual scheme does.
     """
     b = bands.select("value_type", "band", "conc_lo", "conc_hi", "index_lo", "index_hi")
     v = F.col(value_col)
@@ -75,5 +76,5 @@ def score_by_bands(readings: DataFrame, bands: DataFrame, value_col: str = "valu
     slope = (F.col("index_hi") - F.col("index_lo")).cast("double") / (F.col("conc_hi") - F.col("conc_lo"))
     linear = slope * (v - F.col("conc_lo")) + F.col("index_lo").cast("double")
     score = F.when(F.col("conc_hi").isNull(), F.col("index_hi")).otherwise(round_half_away(linear))
-    joined = readings.join(F.broadcast(b), on="value_type", how="inner").where(fits)
+    joined = readings.join(broadcast_if_small(b), on="value_type", how="inner").where(fits)
     return joined.withColumn("score", score.cast("int")).drop("conc_lo", "conc_hi", "index_lo", "index_hi")

@@ -281,7 +281,7 @@ def slice_rows(df: DataFrame, order, offset: int, limit: int, name: str = "rank"
     return ranked.where(F.col(name) > offset)
 
 
-def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool = False, max_steps: int | None = None) -> DataFrame:
+def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool = False) -> DataFrame:
     """Distinct pairs joined by a path of one or more edges (``p+``), ending on cycles.
 
     Semi-naive evaluation: each round joins only the pairs found in the previous round with the
@@ -295,8 +295,6 @@ def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool =
     step = 1
     while True:
         step += 1
-        if max_steps is not None and step > max_steps:
-            break
         nxt = (
             frontier.alias("f")
             .join(e.alias("e"), F.col("f._b") == F.col("e._a"))

@@ -28,13 +28,16 @@ _ARROW_TRIPLE = pa.struct([(f, pa.string()) for f in TRIPLE_FIELDS])
 MALFORMED, MISSING_VALUE, NOT_NUMERIC = "malformed", "missing_value", "not_numeric"
 
 
-def parse_documents(df: DataFrame, key: str = "msg_id", doc: str = "doc", keep_doc: bool = True) -> DataFrame:
+def parse_documents(
+    df: DataFrame, key: str = "msg_id", doc: str = "doc", keep_doc: bool = True, partitions: int | None = None
+) -> DataFrame:
     """Add ``parsed`` (boolean) and ``triples`` (array of term structs) to each document row.
 
     ``key`` scopes blank-node labels: a node ``A0`` of message 7 becomes ``_:7:A0``. Documents
     that are not well-formed RDF/XML get ``parsed = false`` and an empty array. Select only the
     columns needed downstream first: they all pass through the Python stage. With
-    ``keep_doc=False`` the document text is not carried past it.
+    ``keep_doc=False`` the document text is not carried past it. ``partitions`` deals the documents
+    anew before the parse, which pays when a few large input splits would leave cores idle.
     """
     kept = [f for f in df.schema.fields if keep_doc or f.name != doc]
     schema = T.StructType(
@@ -42,10 +45,8 @@ def parse_documents(df: DataFrame, key: str = "msg_id", doc: str = "doc", keep_d
     )
     kept_names = [f.name for f in kept]
     key_name, doc_name = key, doc
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
-        # Few large input splits would leave cores idle during the Python parse; spread them.
-        df = df.repartition(cores)
+    if partitions:
+        df = df.repartition(partitions)
 
     def shred(batches):
         for batch in batches:

@@ -58,7 +58,7 @@ def filter_solutions(spark: SparkSession, base: str) -> DataFrame:
 def bind_expression(spark: SparkSession, base: str) -> DataFrame:
     """``?room p:area ?area BIND(?area * 2 AS ?area2)``; an error leaves ``area2`` unbound."""
     sol = g.match(graph(spark, base), "?room", AREA, "?area")
-    doubled = (fn.decimal_value("area") * F.lit(2)).cast("decimal(38,18)")
+    doubled = F.try_multiply(fn.decimal_value("area"), F.lit(2)).try_cast("decimal(38,18)")
     return sol.select("room", "area", doubled.alias("area2"))
 
 
@@ -345,8 +345,8 @@ def math_functions(spark: SparkSession, base: str) -> DataFrame:
         "o",
         F.abs(x).alias("ab"),
         fn.sparql_round(x).alias("rnd"),
-        F.ceil(x).cast("double").alias("up"),
-        F.floor(x).cast("double").alias("down"),
+        fn.whole(x, F.ceil(x)).alias("up"),
+        fn.whole(x, F.floor(x)).alias("down"),
         (x * F.lit(1.5)).alias("scaled"),
         F.try_divide(x, F.lit(0.0)).alias("ratio"),
     )

@@ -23,7 +23,7 @@ def number_lines(lines: DataFrame, by: str = "conn_id", order: str = "line_no",
     """Add ``term`` (the line is exactly the closing tag), ``msg_seq`` (1 + terminators before
     it) and ``total`` (terminators of the connection) to each line, after dropping one trailing
     carriage return."""
-    clean = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).withColumn(
+    clean = lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).withColumn(
         "term", (F.col("line") == CLOSING_TAG).cast("int")
     )
     clean = clean.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))

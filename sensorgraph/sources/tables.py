@@ -35,12 +35,9 @@ def score_bands(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "score_bands")
 
 
-def ingested(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """A table the ingest job wrote below ``base`` (``readings`` or ``triples``, partitioned by
-    ``day``), or None when there is none."""
-    path = "%s/%s.parquet" % (base.rstrip("/"), name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    return spark.read.parquet(path)
+class Ingested(str):
+    """A base folder whose ``readings`` and ``triples`` tables, written by the ingest jobs, jobs are to
+    read instead of parsing ``sensor_messages``: ``aqi_ranking(spark, Ingested(folder))``.
+
+    Only the caller knows whether the ingest is complete, so jobs never look for such tables themselves.
+    """

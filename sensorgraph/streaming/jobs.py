@@ -142,47 +142,56 @@ def graph_query(
     return _start(graphs.writeStream.foreachBatch(batch_folder_writer(sink, query)), checkpoint, trigger)
 
 
-def formaldehyde_feed(messages: DataFrame, sink: str, checkpoint: str, dedup_within: str = "10 minutes", trigger=None) -> StreamingQuery:
-    """Every message mentioning formaldehyde with its parsed HCHO readings; stateless but for
-    dropping redelivered copies, which share ``msg_id`` and arrival time."""
-    kept = (
-        messages.select(*MESSAGE_COLUMNS)
-        .where(F.col("doc").contains(FORMALDEHYDE))
-        .withWatermark("received_at", dedup_within)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-    )
-    parsed = ingest.with_reading_parts(ingest.parse_documents(kept, keep_doc=True))
-    ok = F.col("parsed") & ingest.reject_reason().isNull()
-    hcho = F.filter(ingest.reading_structs(), lambda r: r["value_type"] == F.lit(FORMALDEHYDE))
-    rows = parsed.select("msg_id", "received_at", "doc", F.explode_outer(F.when(ok, hcho)).alias("r"))
-    out = rows.select(
-        "msg_id",
-        "received_at",
-        "doc",
-        F.col("r.sensor").alias("sensor"),
-        F.coalesce(F.col("r.ts"), F.when(F.col("r.sensor").isNotNull(), F.col("received_at"))).alias("ts"),
-        F.col("r.value").alias("value"),
-    )
-    writer = out.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+def _append_once(messages: DataFrame, rows: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, trigger) -> StreamingQuery:
+    """Append ``rows`` of each message to ``sink`` (partitioned by arrival day) unless they are there.
 
+    Copies of a delivery share ``msg_id`` and arrival time. They are found in the sink itself, however late
+    their file comes, so no watermark can drop a message.
+    """
+    from sensorgraph.operators.upsert import append_new
+    from sensorgraph.operators.windows import utc_day
 
-def quarantine_stream(messages: DataFrame, sink: str, checkpoint: str, dedup_within: str = "10 minutes", trigger=None) -> StreamingQuery:
-    """Messages that yield no readings, with their reason, appended to a file sink; good messages
-    keep flowing through the other jobs."""
-    parsed = ingest.parse_documents(
-        messages.select(*MESSAGE_COLUMNS).withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["msg_id"]),
-        keep_doc=True,
-    )
-    bad = ingest.with_reading_parts(parsed).select(*MESSAGE_COLUMNS, ingest.reject_reason().alias("reason"))
-    bad = bad.where(F.col("reason").isNotNull())
-    writer = bad.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = rows(batch.dropDuplicates(["msg_id"])).withColumn("day", utc_day("received_at"))
+        append_new(found, sink, ["msg_id"])
+
+    return _start(messages.select(*MESSAGE_COLUMNS).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def formaldehyde_feed(messages: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Every message mentioning formaldehyde, once, with its parsed HCHO readings."""
+
+    def rows(batch: DataFrame) -> DataFrame:
+        parsed = ingest.with_reading_parts(ingest.parse_documents(batch, keep_doc=True))
+        ok = F.col("parsed") & ingest.reject_reason().isNull()
+        hcho = F.filter(ingest.reading_structs(), lambda r: r["value_type"] == F.lit(FORMALDEHYDE))
+        found = parsed.select("msg_id", "received_at", "doc", F.explode_outer(F.when(ok, hcho)).alias("r"))
+        return found.select(
+            "msg_id",
+            "received_at",
+            "doc",
+            F.col("r.sensor").alias("sensor"),
+            F.coalesce(F.col("r.ts"), F.when(F.col("r.sensor").isNotNull(), F.col("received_at"))).alias("ts"),
+            F.col("r.value").alias("value"),
+        )
+
+    return _append_once(messages.where(F.col("doc").contains(FORMALDEHYDE)), rows, sink, checkpoint, trigger)
+
+
+def quarantine_stream(messages: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Messages that yield no readings, once each, with their reason; good messages keep flowing
+    through the other jobs."""
+
+    def rows(batch: DataFrame) -> DataFrame:
+        parsed = ingest.with_reading_parts(ingest.parse_documents(batch, keep_doc=True))
+        return parsed.select(*MESSAGE_COLUMNS, ingest.reject_reason().alias("reason")).where("reason is not null")
+
+    return _append_once(messages, rows, sink, checkpoint, trigger)
 
 
 def ingest_tables(messages: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Continuously append ``triples.parquet``, ``readings.parquet`` and ``rejects.parquet``
-    tables below ``root``; analytics jobs given ``root`` as their base read them directly.
+    tables below ``root``; analytics jobs read them with ``Ingested(root)`` as their base.
 
     Each batch appends only rows whose keys are new (readings by ``(msg_id, sensor)``, triples
     and rejects by ``msg_id``), so a replayed batch or a redelivery in a later batch adds nothing.

@@ -169,7 +169,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert outputs[0] == outputs[1] == outputs[2]
 
 
-def test_jobs_read_ingested_tables(spark, data_dir, scratch):
+def test_jobs_read_ingested_tables_only_when_told(spark, data_dir, scratch):
+    from sensorgraph.sources.tables import Ingested
     from sensorgraph.plans import air_quality, ingest as ingest_plans, message_graph
     from sensorgraph.operators.windows import utc_day
 
@@ -178,13 +179,18 @@ def test_jobs_read_ingested_tables(spark, data_dir, scratch):
     ingest_plans.ingest_messages(m, scratch + "/readings.parquet", scratch + "/rejects.parquet")
     t = ingest.to_triples(ingest.parse_documents(m.select("msg_id", "home_id", "received_at", "doc")))
     t.withColumn("day", utc_day("ts")).write.partitionBy("day").parquet(scratch + "/triples.parquet")
-    assert rows(air_quality.daily_worst_readings(spark, scratch)) == rows(air_quality.daily_worst_readings(spark, odd))
+    assert rows(air_quality.daily_worst_readings(spark, Ingested(scratch))) == rows(air_quality.daily_worst_readings(spark, odd))
 
     def rounded(df):
         return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows(df)]
 
     # Sums of doubles may differ in the last bit with the order of addition.
-    assert rounded(message_graph.group_aggregate(spark, scratch)) == rounded(message_graph.group_aggregate(spark, odd))
+    assert rounded(message_graph.group_aggregate(spark, Ingested(scratch))) == rounded(message_graph.group_aggregate(spark, odd))
+    # A plain folder always means its stored messages, however little of them has been ingested.
+    m.write.parquet(scratch + "/sensor_messages.parquet")
+    spark.read.parquet(scratch + "/readings.parquet").limit(1).write.parquet(scratch + "/part/readings.parquet")
+    m.write.parquet(scratch + "/part/sensor_messages.parquet")
+    assert ingest_plans.extract_readings(spark, scratch + "/part").count() == ingest_plans.extract_readings(spark, odd).count()
 
 
 def test_ingest_is_idempotent_over_overlapping_batches(spark, data_dir, scratch):
