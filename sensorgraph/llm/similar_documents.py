@@ -242,6 +242,15 @@ def _split_groups(docs: DataFrame, described: DataFrame) -> DataFrame:
         groups = _groups(_described(docs.join(members, "doc_id", "left_semi")))
 
 
+def _compared(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) among the documents of each block of a group and those that are to be everywhere in it."""
+    dealt = docs.join(broadcast_if_small(members, BROADCAST_ROWS), "doc_id")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    blocks = F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = dealt.withColumn("block", F.explode(blocks)).select(F.xxhash64("group", "block").alias("task"), "doc_id", "text")
+    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_links_in_groups, "a long, b long")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -259,16 +268,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     copies = saved(filled.join(firsts, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b"), "copies")
     distinct = filled.join(broadcast_if_small(copies, BROADCAST_ROWS), F.col("doc_id") == F.col("a"), "left_anti")
     members = _split_groups(docs, distinct).withColumn("blocks", F.ceil(F.col("held") / BLOCK_SHINGLES))
-
-    # Each two blocks of a group meet in one task; nearly all groups have one block.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = docs.join(broadcast_if_small(members, BROADCAST_ROWS), "doc_id")
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    task = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
-    dealt = dealt.select(task.alias("task"), "doc_id", "text").repartition("task").sortWithinPartitions("task")
-    links = dealt.mapInArrow(_links_in_groups, "a long, b long")
-
-    found = connected_components(copies.union(links))
+    spread = Window.partitionBy("group").orderBy(F.xxhash64("doc_id"))
+    members = saved(members.withColumn("everywhere", (F.row_number().over(spread) <= LEADERS) & (F.col("blocks") > 1)), "members")
+    links = copies.union(_compared(docs, members))
+    found = connected_components(links)
+
+    # In a group of several blocks, the leaders join nearly all documents into one component. Only a link of
+    # a document outside it can still matter, so those few meet every block.
+    large = members.where("blocks > 1").join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "group", "blocks", F.coalesce("component", "doc_id").alias("component")
+    )
+    main = large.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("main"))
+    outside = saved(large.join(main, "group").select("doc_id", "group", "blocks", (F.col("component") != F.col("main")).alias("everywhere")), "outside")
+    if not outside.where("everywhere").isEmpty():
+        missing = outside.join(outside.where("everywhere").select("group").distinct(), "group", "left_semi")
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_compared(docs, missing)))
     return described.join(found, described["doc_id"] == found["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
