@@ -3,6 +3,8 @@
 Most documents resemble no other, so the join first finds groups outside which there can be no link. Each
 document's shingles are dealt into parts by their hashes. Two sets as similar as asked differ in few shingles, so
 in few parts; a document that gives a key for one part more than that shares a key with each of its partners.
+Unlike documents that share a passage may share a key too. Where few documents have a key, bit sketches of their
+sets tell such pairs apart, so that they do not chain groups together.
 
 Inside a group, index lists of the sets' rarest shingles are skipped where size or position rules a link out, and a
 set gets its overlaps from those of a similar set by looking only at the shingles in which the two differ.
@@ -29,6 +31,7 @@ SIZE_CLASS = 1.5  # each class of set sizes ends at so many times its beginning
 PART_SHINGLES = 3  # in each part of a class's largest sets
 BLOCK_SHINGLES = 500_000  # shingles that one task compares at once; larger groups are compared block by block
 LEADERS = 16
+CHECKED_MEETINGS = 4  # documents with one key whose sketches are compared pair by pair; further ones count as met
 BROADCAST_ROWS = 1_000_000
 
 
@@ -113,6 +116,19 @@ def group_keys(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_sketch(own: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls into each of 2**k buckets, at least one bucket a shingle."""
+    size = max(64, 1 << (len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
+
+
+def may_link(one: bytes, other: bytes, sizes: int) -> bool:
+    """False only for sets that do not link: each bucket that differs takes a shingle that only one set has."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)  # the sketch of the same set in fewer buckets
+    return 9 * int(np.bitwise_count(a ^ b).sum()) <= sizes
+
+
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, the index of the first set (by size) that it reaches over links."""
     sizes = np.array([len(s) for s in sets])
@@ -194,7 +210,7 @@ def _links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    """doc_id, number of shingles, two checksums of the set, and its group keys."""
+    """doc_id, number of shingles, two checksums of the set, its sketch and its group keys."""
     frequent = frequent_shingles(docs)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,23 +219,57 @@ def _described(docs: DataFrame) -> DataFrame:
             for own in shingle_sets(batch.column(1)):
                 keys = group_keys(own, frequent).view(np.int64) if len(own) else np.zeros(0, np.int64)
                 check = np.array([(own * np.uint64(0x9FB21C651E98DF25)).sum(), mix(own).sum()], np.uint64).view(np.int64)
-                rows.append((len(own), *check.tolist(), keys))
-            sizes, one, two, keys = zip(*rows) if rows else ((), (), (), ())
+                rows.append((len(own), *check.tolist(), parity_sketch(own), keys))
+            sizes, one, two, sketches, keys = zip(*rows) if rows else ((), (), (), (), ())
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "one", "two", "keys"],
+                [
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
+                    pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                ],
+                ["doc_id", "n_shingles", "one", "two", "sketch", "keys"],
             )
 
-    return saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, one long, two long, keys array<long>"), "shingles")
+    return saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, one long, two long, sketch binary, keys array<long>"), "shingles")
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose sketches allow a link, from (a, b, sketch of a, sketch of b, sum of their sizes)."""
+    for batch in batches:
+        keep = [may_link(*row) for row in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
+        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
+def _meetings(described: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents that share a key, enough to connect all that may link.
+
+    The first few documents with a key meet pair by pair, and only if their sketches allow a link. Where more have
+    it, all of them meet the first one.
+    """
+    by_key = Window.partitionBy("key").orderBy("a")
+    before = [F.lag("a", i).over(by_key) for i in range(1, CHECKED_MEETINGS + 1)]
+    place = F.row_number().over(by_key)
+    met = (
+        described.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
+        .select("a", place.alias("place"), F.first("a").over(by_key).alias("first"), F.array(*before).alias("before"))
+        .where("place > 1")
+        .select(
+            "a", (F.col("place") > CHECKED_MEETINGS).alias("sure"),
+            F.explode(F.when(F.col("place") > CHECKED_MEETINGS + 1, F.array("first")).otherwise(F.col("before"))).alias("b"),
+        )
+        .where("a != b").groupBy("a", "b").agg(F.max("sure").alias("sure"))
+    )
+    met = saved(met, "meetings")
+    sets = described.select("doc_id", "n_shingles", "sketch")
+    one, other = (sets.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    pairs = met.where("not sure").join(one, "a").join(other, "b").select("a", "b", "sketch_a", "sketch_b", F.expr("size_a + size_b"))
+    return met.where("sure").select("a", "b").union(pairs.mapInArrow(_likely_pairs, "a long, b long"))
 
 
 def _groups(described: DataFrame) -> DataFrame:
     """doc_id, group and the group's number of shingles, of documents that share keys with others."""
-    least = F.min("a").over(Window.partitionBy("key"))
-    meetings = described.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")).select("a", least.alias("b")).where("a != b")
-    members = connected_components(meetings).join(described.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
+    members = connected_components(_meetings(described)).join(described.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("held"))
     return saved(members.join(sizes, "component").select("doc_id", F.col("component").alias("group"), "held"), "groups")
 
