@@ -100,6 +100,8 @@ def match(graph: DataFrame, s, p, o, scope=(), node_object: bool = False) -> Dat
             continue
         if v.name in seen:
             g = g.where(F.col(seen[v.name]) == F.col(pos))
+            if pos == "o":  # the other place holds a node, which no literal equals
+                g = g.where(F.col("o_kind") != "literal")
             continue
         seen[v.name] = pos
         cols.append(F.col(pos).alias(v.name))
@@ -118,46 +120,70 @@ def _shared(left: DataFrame, right: DataFrame, scope) -> list[str]:
     return [v for v in variables(left) if v in rv and v not in scope]
 
 
-def _drop_meta_dupes(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    # When a variable is an object on one side only, keep the side that has its term metadata.
-    drop = [c for v in on for m in META if (c := v + m) in right.columns and c in left.columns]
-    return right.drop(*drop)
+def _same_term(v: str, left: DataFrame, right: DataFrame, names: dict[str, str]) -> list[Column]:
+    """Conditions for one RDF term in both: equal text, and kind, datatype and language where they are known."""
+    same, kind = [F.col(v) == F.col(names[v])], v + META[0]
+    if kind in left.columns and kind in right.columns:
+        same += [F.col(v + m).eqNullSafe(F.col(names[v + m])) for m in META]
+    elif kind in left.columns or kind in right.columns:  # a node on the other side
+        same.append(F.col(kind) != "literal")
+    return same
 
 
-def join(left: DataFrame, right: DataFrame, scope=(), how: str = "inner") -> DataFrame:
-    """Natural join on the scope and the shared variables (basic graph pattern)."""
+def _joined(left: DataFrame, right: DataFrame, scope, how: str, condition: Column | None = None) -> DataFrame:
+    """Join on the scope and the shared variables, whose columns come from the left side, and on ``condition``."""
     on = list(scope) + _shared(left, right, scope)
-    return left.join(_drop_meta_dupes(left, right, on), on=on, how=how)
+    names = {c: f"_right_{c}" for c in right.columns if c in left.columns}
+    same = [c for v in on for c in _same_term(v, left, right, names)] + ([] if condition is None else [condition])
+    both = left.join(right.withColumnsRenamed(names), on=reduce(lambda a, b: a & b, same, F.lit(True)), how=how)
+    return both.select(*on, *(c for c in both.columns if c not in on and c not in names.values()))
 
 
-def optional(left: DataFrame, right: DataFrame, scope=()) -> DataFrame:
-    """``OPTIONAL``: every left solution, extended by each compatible right one when any exists."""
-    return join(left, right, scope, how="left")
+def join(left: DataFrame, right: DataFrame, scope=(), how: str = "inner", condition: Column | None = None) -> DataFrame:
+    """Natural join on the scope and the shared variables (basic graph pattern).
 
+    Terms are equal if text, kind, datatype and language are. ``condition`` may use the columns of both sides.
+    """
+    return _joined(left, right, scope, how, condition)
 
-def exists(left: DataFrame, right: DataFrame, scope=()) -> DataFrame:
-    """``FILTER EXISTS``: left solutions with at least one compatible right solution."""
-    on = list(scope) + _shared(left, right, scope)
-    return left.join(right.select(*on).distinct(), on=on, how="left_semi")
 
+def optional(left: DataFrame, right: DataFrame, scope=(), condition: Column | None = None) -> DataFrame:
+    """``OPTIONAL``: every left solution, extended by each compatible right one when any exists.
+
+    ``condition`` is the filter inside the optional part; it may use the variables of both sides.
+    """
+    return _joined(left, right, scope, "left", condition)
 
-def not_exists(left: DataFrame, right: DataFrame, scope=()) -> DataFrame:
-    """``FILTER NOT EXISTS``."""
-    on = list(scope) + _shared(left, right, scope)
-    return left.join(right.select(*on).distinct(), on=on, how="left_anti")
 
+def exists(left: DataFrame, right: DataFrame, scope=(), condition: Column | None = None) -> DataFrame:
+    """``FILTER EXISTS``: left solutions with at least one compatible right solution that meets ``condition``."""
+    return _joined(left, right, scope, "left_semi", condition)
 
-def minus(left: DataFrame, right: DataFrame, scope=()) -> DataFrame:
+
+def not_exists(left: DataFrame, right: DataFrame, scope=(), condition: Column | None = None) -> DataFrame:
+    """``FILTER NOT EXISTS``: the left solutions that ``exists`` drops."""
+    return _joined(left, right, scope, "left_anti", condition)
+
+
+def minus(left: DataFrame, right: DataFrame, scope=(), bound=()) -> DataFrame:
     """``MINUS``: drop left solutions compatible with a right one sharing a bound variable.
 
-    With no shared variable nothing is removed. Shared variables are taken as bound on both
-    sides here; use ``compatible_join`` semantics for optional-bearing sides.
+    With no shared variable nothing is removed. A variable that is unbound on either side is compatible with
+    anything. Name in ``bound`` the shared variables that are bound everywhere: one join on all of them then does the
+    work; otherwise each shared variable takes a join of its own.
     """
     shared = _shared(left, right, scope)
-    if not shared:
-        return left
-    on = list(scope) + shared
-    return left.join(right.select(*on).distinct(), on=on, how="left_anti")
+    names = {c: f"_right_{c}" for c in right.columns if c in left.columns}
+    right_side = right.select(*(F.col(c).alias(n) for c, n in names.items()), *(c for v in shared if (c := v + META[0]) in right.columns and c not in names)).distinct()
+
+    def same(v: str) -> Column:
+        return reduce(lambda a, b: a & b, _same_term(v, left, right, names))
+
+    for keys in [tuple(bound)] if bound else [(v,) for v in shared]:
+        on = [F.col(c) == F.col(names[c]) for c in scope] + [same(v) for v in keys]
+        on += [F.col(v).isNull() | F.col(names[v]).isNull() | same(v) for v in shared if v not in keys]
+        left = left.join(right_side, on=reduce(lambda a, b: a & b, on), how="left_anti")
+    return left
 
 
 def union(left: DataFrame, right: DataFrame) -> DataFrame:

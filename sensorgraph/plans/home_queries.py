@@ -21,6 +21,7 @@ from sensorgraph.vocab import (
     LOCATED_IN,
     MAINTENANCE,
     PART_OF,
+    PERFORMED_AT,
     RDF_TYPE,
     RDFS_LABEL,
     REPLACED_BY,
@@ -269,6 +270,22 @@ def slice_solutions(spark: SparkSession, base: str, offset: int = 10, limit: int
     return g.slice_rows(sol, order, offset, limit).select("rank", "s", "when")
 
 
+def newest_sensors(spark: SparkSession, base: str) -> DataFrame:
+    """The latest installed sensors of each room that also has older ones, with their services since then.
+
+    A sensor without such a service stays, with ``serviced`` unbound. The room's first and last installation times
+    tell whether older and newer sensors exist, so a room's sensors are never compared pair by pair.
+    """
+    G = graph(spark, base)
+    sol = g.join(g.match(G, "?room", HAS_SENSOR, "?sensor", node_object=True), g.match(G, "?sensor", INSTALLED_AT, "?installed"))
+    sol = sol.withColumn("_at", xsd_datetime("installed"))
+    span = sol.groupBy("room").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")).where("_first < _last")
+    newest = sol.join(span, "room").where("_at = _last")
+    services = g.join(g.match(G, "?sensor", MAINTENANCE, "?m", node_object=True), g.match(G, "?m", PERFORMED_AT, "?serviced"))
+    found = g.optional(newest, services, condition=xsd_datetime("serviced") > F.col("_at"))
+    return found.select("room", "sensor", "installed", "serviced").distinct()
+
+
 def _object_terms(G: DataFrame) -> DataFrame:
     return G.select("o", "o_kind", "o_dt", "o_lang").distinct()
 

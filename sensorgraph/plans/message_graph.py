@@ -15,7 +15,7 @@ from sensorgraph.operators import ingest
 from sensorgraph.plans.common import parsed_messages, readings, triples
 from sensorgraph.plans.home_queries import sensor_registry
 from sensorgraph.session import materialize, use_utc
-from sensorgraph.sources.tables import home_graph
+from sensorgraph.sources.tables import home_graph, read_table, sensor_messages
 from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, RDF_TYPE, ROOM_NS, SAMPLING_TIME, SENSOR_CLASS, VALUE_TYPE
 
 WINDOW = ["window_start", "window_end"]
@@ -133,16 +133,46 @@ def reading_provenance(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _registered_sensors(homes: DataFrame) -> DataFrame:
+    """Every sensor of the home descriptions with its home."""
+    typed = homes.where((F.col("p") == RDF_TYPE) & (F.col("o") == SENSOR_CLASS) & (F.col("o_kind") == "iri"))
+    return typed.groupBy(F.col("s").alias("sensor")).agg(F.min("home_id").alias("home_id"))
+
+
 def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
     """Registered sensors that sent no usable reading over the whole period."""
     use_utc(spark)
     hg = g.normalise_home_graph(home_graph(spark, base), keep_home=True)
-    registered = (
-        hg.where((F.col("p") == RDF_TYPE) & (F.col("o") == SENSOR_CLASS) & (F.col("o_kind") == "iri"))
-        .groupBy(F.col("s").alias("sensor"))
-        .agg(F.min("home_id").alias("home_id"))
-    )
     kinds = hg.where(F.col("p") == VALUE_TYPE).groupBy(F.col("s").alias("sensor")).agg(F.min("o").alias("registered_type"))
     heard = readings(spark, base).select("sensor").distinct()
-    quiet = registered.join(heard, "sensor", "left_anti")
+    quiet = _registered_sensors(hg).join(heard, "sensor", "left_anti")
     return quiet.join(kinds, "sensor", "left").select("sensor", "home_id", "registered_type")
+
+
+def sensor_uptime(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each sensor's reporting slots of a day in which it delivered a usable reading.
+
+    Days are cut into slots of the sensor's reporting interval from midnight UTC. Slots that begin after the last
+    message of the whole table are not expected yet. Days without any reading have a row too.
+    """
+    use_utc(spark)
+    every = read_table(spark, base, "reporting_intervals").where("interval_s >= 1").select("sensor", "interval_s").distinct()
+    sensors = _registered_sensors(g.normalise_home_graph(home_graph(spark, base), keep_home=True)).join(every, "sensor")
+    period = sensor_messages(spark, base).agg(F.min("received_at").alias("begin"), F.max("received_at").alias("end"))
+    days = period.select("end", F.explode(F.sequence(F.to_date("begin"), F.to_date("end"))).alias("day"))
+    slot = F.expr("interval_s * 1000000L")
+    in_day = F.ceil(F.lit(86_400_000_000) / slot)
+    begun = F.floor((F.unix_micros("end") - F.unix_micros(F.col("day").cast("timestamp"))) / slot) + 1
+    expected = sensors.crossJoin(F.broadcast(days)).withColumn("expected", F.least(in_day, begun))  # one row a day
+
+    r = readings(spark, base).select("sensor", "ts").join(every, "sensor")
+    since = F.unix_micros("ts") - F.unix_micros(F.date_trunc("day", "ts"))
+    heard = r.select("sensor", F.to_date("ts").alias("day"), F.floor(since / slot).alias("slot")).distinct()
+    delivered = (
+        heard.join(expected.select("sensor", "day", "expected"), ["sensor", "day"]).where("slot < expected")
+        .groupBy("sensor", "day").agg(F.count(F.lit(1)).alias("delivered"))
+    )
+    n = F.coalesce("delivered", F.lit(0).cast("long"))
+    return expected.join(delivered, ["sensor", "day"], "left").select(
+        "sensor", "day", "home_id", "expected", n.alias("delivered"), (n / F.col("expected")).alias("uptime")
+    )

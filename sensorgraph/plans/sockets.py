@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgraph.operators import ingest
@@ -29,6 +29,35 @@ def connection_health(spark: SparkSession, base: str) -> DataFrame:
     return framing.connection_health(stream_lines(spark, base), connections(spark, base))
 
 
+def connection_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per connection: the longest silence between two framed messages, and the home's next new connection after it."""
+    use_utc(spark)
+    return longest_silences(framing.frame_lines(stream_lines(spark, base)), connections(spark, base))
+
+
+def longest_silences(messages: DataFrame, conns: DataFrame) -> DataFrame:
+    """``connection_gaps`` of framed ``messages`` (conn_id, msg_seq, arrived_at); the first of equally long ones counts."""
+    before = F.lag("arrived_at").over(Window.partitionBy("conn_id").orderBy("msg_seq"))
+    gaps = messages.select("conn_id", "msg_seq", before.alias("a"), F.col("arrived_at").alias("b")).where("a is not null")
+    length = F.unix_micros("b") - F.unix_micros("a")
+    longest = gaps.groupBy("conn_id").agg(F.max(F.struct(length.alias("us"), (-F.col("msg_seq")).alias("n"), "a", "b")).alias("gap"))
+    rows = conns.select("conn_id", "home_id", "opened_at").join(longest, "conn_id", "left")
+
+    # Read backwards in time, the last opening seen is the next one; where that is the connection's own, the one after.
+    by_opening = Window.partitionBy("home_id").orderBy("opened_at", "conn_id")
+    opening = F.struct("conn_id", "opened_at", F.lead("opened_at").over(by_opening).alias("later"))
+    opened = rows.where("opened_at is not null").select("home_id", F.col("opened_at").alias("at"), F.col("conn_id").alias("tie"), opening.alias("opening"))
+    ends = rows.select("home_id", F.col("gap.b").alias("at"), "conn_id", "gap")
+    backwards = Window.partitionBy("home_id").orderBy(F.desc("at"), F.desc_nulls_last("tie")).rowsBetween(Window.unboundedPreceding, 0)
+    both = opened.unionByName(ends, allowMissingColumns=True).withColumn("next", F.last("opening", True).over(backwards))
+    again = F.when(F.col("next.conn_id") == F.col("conn_id"), F.col("next.later")).otherwise(F.col("next.opened_at"))
+    silent = F.col("gap").isNotNull()
+    return both.where("conn_id is not null").select(
+        "conn_id", "home_id", (F.col("gap.us") / 1e6).alias("silence_s"), F.col("gap.a").alias("silence_start"), F.col("gap.b").alias("silence_end"),
+        F.when(silent, again.isNotNull()).alias("reconnected"), F.when(silent, again).alias("reconnected_at"),
+    )
+
+
 def socket_messages(lines: DataFrame, conns: DataFrame) -> DataFrame:
     """Framed messages keyed by ``(conn_id, msg_seq)`` with the connection's home and arrival time."""
     msgs = framing.frame_lines(lines).select(*IDS, F.col("arrived_at").alias("received_at"), "doc")

@@ -95,9 +95,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def with_file_position(raw: DataFrame) -> DataFrame:
     """Add ``file``, ``_block`` (the start of the file split a record was read from) and
-    ``_size`` (the file's length in bytes)."""
+    ``_size`` (the file's length in bytes). Reading a compressed file fails, as its length tells nothing about
+    its text."""
+    path = F.col("_metadata.file_path")
+    refused = F.raise_error(F.concat(F.lit("Unpack this file first; message files are read uncompressed: "), path))
     return (
-        raw.withColumn("file", F.col("_metadata.file_path"))
+        raw.withColumn("file", F.when(path.rlike(r"(?i)\.(gz|gzip|bz2|zst|lz4|snappy|deflate|xz)$"), refused).otherwise(path))
         .withColumn("_block", F.col("_metadata.file_block_start"))
         .withColumn("_size", F.col("_metadata.file_size"))
     )

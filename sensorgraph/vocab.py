@@ -40,6 +40,7 @@ SENSOR_ID = p("sensorID")
 INSTALLED_AT = p("installedAt")
 CALIBRATION_OFFSET = p("calibrationOffset")
 MAINTENANCE = p("maintenance")
+PERFORMED_AT = p("performedAt")
 REPLACED_BY = p("replacedBy")
 PART_OF = p("partOf")
 LOCATED_IN = p("locatedIn")

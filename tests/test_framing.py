@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
+import pytest
+
+from sensorgraph.plans.sockets import longest_silences
 from sensorgraph.sources.framing import connection_health, frame_lines, read_documents
 
 T0 = dt.datetime(2025, 3, 1)
@@ -60,3 +64,20 @@ def test_file_ending_exactly_at_a_closing_tag(spark, scratch):
         f.write("A</rdf:RDF>é B")
     got = {(os.path.basename(r["file"]), r["seq"], r["doc"]) for r in read_documents(spark, folder).collect()}
     assert got == {("a.txt", 1, "A</rdf:RDF>"), ("a.txt", 2, "B</rdf:RDF>"), ("b.txt", 1, "A</rdf:RDF>"), ("b.txt", 2, "é B")}
+
+
+def test_compressed_file_is_refused(spark, scratch):
+    with gzip.open(os.path.join(scratch, "day.txt.gz"), "wt") as f:
+        f.write("A</rdf:RDF>B")
+    with pytest.raises(Exception, match="Unpack this file first"):
+        read_documents(spark, scratch).collect()
+
+
+def test_longest_silence_and_reconnect(spark):
+    def at(second):
+        return dt.datetime(2024, 1, 1, 0, 0, second)
+
+    messages = spark.createDataFrame([(1, 1, at(0)), (1, 2, at(5)), (1, 3, at(10)), (1, 4, at(11)), (2, 1, at(20)), (3, 1, at(30)), (3, 2, at(31))], "conn_id long, msg_seq long, arrived_at timestamp")
+    conns = spark.createDataFrame([(1, 7, at(5)), (2, 7, at(20)), (3, 7, at(29)), (4, 8, at(50))], "conn_id long, home_id long, opened_at timestamp")
+    found = {r["conn_id"]: (r["silence_s"], r["silence_end"], r["reconnected"], r["reconnected_at"]) for r in longest_silences(messages, conns).collect()}
+    assert found == {1: (5.0, at(5), True, at(20)), 2: (None,) * 4, 3: (1.0, at(31), False, None), 4: (None,) * 4}

@@ -161,3 +161,41 @@ def test_order_keys_follow_term_order(spark):
     )
     got = [r["v"] for r in sol.orderBy(*order_keys("v")).collect()]
     assert got == [None, "_:1:a", "http://x", "9", "10", "b"]
+
+
+def solutions(spark, kind, *found):
+    """Made-up solutions (?x, ?v) whose ?v are terms (text, kind, language)."""
+    data = [(x, v and v[0], v and v[1], None, v and v[2]) for x, v in found]
+    return spark.createDataFrame(data, f"{kind} string, v string, v_kind string, v_dt string, v_lang string")
+
+
+def test_joins_compare_whole_terms(spark):
+    left = solutions(spark, "x", ("a", ("Bad", "literal", "de")), ("b", ("Bad", "literal", "en")), ("c", ("Bad", "iri", None)))
+    right = solutions(spark, "y", ("r", ("Bad", "literal", "en")))
+    assert rows(g.join(left, right).select("x", "y")) == [("b", "r")]
+    assert rows(g.optional(left, right).select("x", "y")) == [("a", None), ("b", "r"), ("c", None)]
+    assert rows(g.exists(left, right).select("x")) == [("b",)]
+    assert rows(g.not_exists(left, right).select("x")) == rows(g.minus(left, right).select("x")) == [("a",), ("c",)]
+    nodes = spark.createDataFrame([("Bad", 1)], "v string, n int")  # subjects, so no literals
+    assert rows(g.join(left, nodes).select("x", "n")) == [("c", 1)]
+
+
+def test_conditions_see_both_sides(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 5)], "room string, low int")
+    right = spark.createDataFrame([("a", 2), ("a", 0), ("b", 4)], "room string, high int")
+    above = F.col("high") > F.col("low")
+    assert rows(g.optional(left, right, condition=above)) == [("a", 1, 2), ("b", 5, None)]
+    assert rows(g.exists(left, right, condition=above)) == [("a", 1)]
+    assert rows(g.not_exists(left, right, condition=above)) == [("b", 5)]
+
+
+def test_minus_with_unbound_variables(spark):
+    left = spark.createDataFrame([("a", "1"), ("b", None), (None, None), ("c", "3")], "x string, y string")
+    right = spark.createDataFrame([("a", None), ("b", "2"), ("c", "4")], "x string, y string")
+    assert rows(g.minus(left, right)) == [(None, None), ("c", "3")] or rows(g.minus(left, right)) == [("c", "3"), (None, None)]
+
+
+def test_repeated_variable_matches_no_literal(spark):
+    columns = "s string, p string, o string, o_kind string, o_dt string, o_lang string"
+    G = spark.createDataFrame([("n", "p", "n", "literal", None, None), ("m", "p", "m", "iri", None, None)], columns)
+    assert rows(g.match(G, "?x", "p", "?x")) == [("m",)]
