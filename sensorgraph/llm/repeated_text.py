@@ -3,7 +3,7 @@
 Every string of 50 bytes has an anchor: the 16 bytes in it with the lowest hash. Equal strings have equal anchors,
 so documents that share a string meet at its anchor's hash. What a document has there goes to that meeting's shard
 only if another document comes too. Each shard sorts its suffixes by refinement, doubling the compared length each
-round up to 50 bytes, and so finds the least document of every string.
+round from 8 up to 50 bytes, and so finds the least document of every string.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorgraph.llm.tables import saved
 from sensorgraph.llm.words import _power_table, mix, text_bytes, text_slices
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
-SHARD_BYTES = 1 << 20  # different text that one suffix array holds
+SHARD_BYTES = 1 << 18  # different text that one suffix array holds; larger ones outgrow the processor's cache
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -51,7 +50,10 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
     """For each place, the rank of the ``length`` bytes from there among all such strings of ``text``."""
-    rank, width = text.astype(np.int64), 1
+    width = min(8, length)  # the first bytes, read as a number, are the first ranks
+    head = np.zeros((len(text) - width + 1, 8), np.uint8)
+    head[:, 8 - width :] = np.lib.stride_tricks.sliding_window_view(text, width)
+    rank = np.unique(head.view(">u8").ravel().astype(np.uint64), return_inverse=True)[1]
     while width < length:
         step = min(width, length - width)
         pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
@@ -131,6 +133,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids, keys = batch.column(0).to_pylist(), batch.column(2)
             for lo, raw, offsets, text, start, strings, key in runs_of(batch):
                 rows = []
@@ -149,9 +152,11 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
         .select("doc_id", "key", F.min("doc_id").over(meeting).alias("a"), F.max("doc_id").over(meeting).alias("b"))
         .where("a < b").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     )
-    met = docs.join(shared, "doc_id").mapInArrow(parts, "key long, doc_id long, start long, part binary")
+    # Both joins with the texts are left joins over the same rows, so that Spark shuffles the texts only once.
+    met = docs.join(shared, "doc_id", "left").select("doc_id", F.when(F.col("keys").isNotNull(), F.col("text")).alias("text"), "keys")
+    met = met.mapInArrow(parts, "key long, doc_id long, start long, part binary")
     repeats = met.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_repeats, "doc_id long, start long, strings long")
-    repeats = saved(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats")), "repeats")
+    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
