@@ -1,8 +1,9 @@
 """Passages that an earlier document already has, removed byte by byte.
 
 Every string of 50 bytes has an anchor: the 16 bytes in it with the lowest hash. Equal strings have equal anchors,
-so documents that share a string meet at its anchor's hash. What a document has there goes to that meeting's shard
-only if another document comes too. Each shard sorts its suffixes by refinement, doubling the compared length each
+so documents that share a string meet at its anchor's hash. There a document has one part of its text: all its
+strings around that anchor. A part that a lower document has in full, by its hash, repeats as a whole. Only parts that
+differ at one meeting are compared byte by byte, each different one once. For that, each shard sorts its suffixes by refinement, doubling the compared length each
 round from 8 up to 50 bytes, and so finds the least document of every string.
 """
 
@@ -23,11 +24,12 @@ SHARD_BYTES = 1 << 18  # different text that one suffix array holds; larger ones
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring 50-byte strings with one anchor: text, first start, strings, and the anchor's hash."""
+def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring 50-byte strings with one anchor: text, first start, strings, and the hashes of the anchor
+    and of all the run's bytes."""
     empty = np.zeros(0, np.int64)
     if len(raw) < MATCH_BYTES:
-        return empty, empty, empty, empty
+        return (empty,) * 5
     up, down = _power_table(len(raw))
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTES[raw] * up, out=total[1:])
@@ -43,9 +45,11 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     inside = start + MATCH_BYTES <= offsets[text + 1]
     start, text, anchor = start[inside], text[inside], (least[inside] & low).astype(np.int64)
     if not len(start):
-        return empty, empty, empty, empty
+        return (empty,) * 5
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
-    return text[first], start[first], np.diff(np.r_[first, len(start)]), hashes[anchor[first]].view(np.int64)
+    strings, begin = np.diff(np.r_[first, len(start)]), start[first]
+    part = (total[begin + strings + MATCH_BYTES - 1] - total[begin]) * down[begin] + strings.astype(np.uint64)
+    return text[first], begin, strings, hashes[anchor[first]].view(np.int64), mix(part).view(np.int64)
 
 
 def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
@@ -62,8 +66,8 @@ def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, strings) of strings that a lower doc_id has too, from (key, doc_id, start, part) sorted by key
-    and doc_id."""
+    """(doc_id, start, strings) of strings that a lower doc_id has too, from (key, doc_id, start, strings, part)
+    sorted by key and doc_id. Rows without a part are known to repeat."""
     parts: dict[bytes, tuple[int, int]] = {}  # different texts of the shard: number, least document
     places: list[tuple[int, int, int]] = []  # number, document, start
     held, last = 0, None
@@ -92,7 +96,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         found = []
-        for key, doc, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, start, strings, part in zip(*(c.to_pylist() for c in batch.columns)):
+            if part is None:
+                found.append((doc, start, strings))
+                continue
             if key != last and held > SHARD_BYTES:
                 found += search()
                 parts.clear()
@@ -104,7 +111,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts[part] = (len(parts), doc)
                 held += len(part)
             elif doc > parts[part][1]:  # an equal part of a lower document: every string in it repeats
-                found.append((doc, start, len(part) - MATCH_BYTES + 1))
+                found.append((doc, start, strings))
             else:  # the same document says it twice; both places repeat what lower documents have
                 places.append((parts[part][0], doc, start))
         yield batch_of(found)
@@ -128,33 +135,39 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for lo, _, _, text, _, _, key in runs_of(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[lo + text], pa.int64()), pa.array(key, pa.int64())], ["doc_id", "key"])
+            for lo, _, _, text, _, _, key, part in runs_of(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids[lo + text], key, part)], ["doc_id", "key", "part"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64()] * 4 + [pa.binary()]
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
-            ids, keys = batch.column(0).to_pylist(), batch.column(2)
-            for lo, raw, offsets, text, start, strings, key in runs_of(batch):
+            ids = batch.column(0).to_pylist()
+            for lo, raw, offsets, text, start, strings, key, part in runs_of(batch):
                 rows = []
                 for t in np.unique(text):
                     own = slice(*np.searchsorted(text, [t, t + 1]))
-                    shared = np.isin(key[own], keys[int(lo + t)].values.to_numpy())
-                    for k, s, n in zip(key[own][shared].tolist(), start[own][shared].tolist(), strings[own][shared].tolist()):
-                        rows.append((k, ids[lo + t], s - int(offsets[t]), raw[s : s + n + MATCH_BYTES - 1].tobytes()))
-                columns = list(zip(*rows)) or [(), (), (), ()]
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc_id", "start", "part"])
-
-    meeting = Window.partitionBy("key")
-    shared = (
-        docs.mapInArrow(anchors, "doc_id long, key long")
-        .select("doc_id", "key", F.min("doc_id").over(meeting).alias("a"), F.max("doc_id").over(meeting).alias("b"))
-        .where("a < b").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+                    known, compared = (np.isin(part[own], batch.column(c)[int(lo + t)].values.to_numpy()) for c in (2, 3))
+                    doc, at, n, k = ids[lo + t], start[own], strings[own], key[own]
+                    for a, b in np.flatnonzero(np.diff(np.r_[False, known, False])).reshape(-1, 2).tolist():
+                        rows.append((int(k[a]), doc, int(at[a] - offsets[t]), int(n[a:b].sum()), None))
+                    for i, s, m in zip(k[compared].tolist(), at[compared].tolist(), n[compared].tolist()):
+                        rows.append((i, doc, s - int(offsets[t]), m, raw[s : s + m + MATCH_BYTES - 1].tobytes()))
+                columns = list(zip(*rows)) or [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc_id", "start", "strings", "part"])
+
+    meeting, equal = Window.partitionBy("key"), Window.partitionBy("key", "part")
+    met = (
+        docs.mapInArrow(anchors, "doc_id long, key long, part long").repartition("key")
+        .withColumn("known", F.col("doc_id") > F.min("doc_id").over(equal))
+        .withColumn("differ", (F.min("part").over(meeting) < F.max("part").over(meeting)) & (F.min("doc_id").over(meeting) < F.max("doc_id").over(meeting)))
+        .where("known or differ").groupBy("doc_id")
+        .agg(F.collect_set(F.when(F.col("known"), F.col("part"))).alias("known"), F.collect_set(F.when(~F.col("known"), F.col("part"))).alias("compared"))
     )
     # Both joins with the texts are left joins over the same rows, so that Spark shuffles the texts only once.
-    met = docs.join(shared, "doc_id", "left").select("doc_id", F.when(F.col("keys").isNotNull(), F.col("text")).alias("text"), "keys")
-    met = met.mapInArrow(parts, "key long, doc_id long, start long, part binary")
+    text = F.when(F.col("known").isNotNull(), F.col("text")).alias("text")
+    met = docs.join(met, "doc_id", "left").select("doc_id", text, "known", "compared")
+    met = met.mapInArrow(parts, "key long, doc_id long, start long, strings long, part binary")
     repeats = met.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_repeats, "doc_id long, start long, strings long")
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
 
