@@ -312,6 +312,14 @@ def logic_functions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def boolean_values(spark: SparkSession, base: str) -> DataFrame:
+    """Effective boolean value of every object term, and what FILTER, NOT and IF make of it."""
+    t = _object_terms(graph(spark, base)).withColumn("ebv", fn.boolean_value("o"))
+    described = t.select("o", "o_kind", "ebv", *fn.describe_term()).distinct()
+    kept, choice = F.coalesce("ebv", F.lit(False)), F.when(F.col("ebv"), "yes").when(~F.col("ebv"), "no")
+    return described.select("o", "o_kind", "datatype", "lang", "ebv", kept.alias("kept"), (~F.col("ebv")).alias("negated"), choice.alias("choice"))
+
+
 def cast_functions(spark: SparkSession, base: str) -> DataFrame:
     """xsd:double, xsd:integer and xsd:dateTime casts of every literal; invalid forms give NULL."""
     t = _object_terms(graph(spark, base)).where(F.col("o_kind") == "literal")

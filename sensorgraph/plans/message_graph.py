@@ -3,7 +3,7 @@ descriptions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgraph.functions import terms as fn
@@ -106,6 +106,13 @@ def sensor_values(G: DataFrame, kind: str = "PM10", scope=WINDOW) -> DataFrame:
     return sol.select(*scope, "room", "sensor", "value").distinct()
 
 
+def warmest_sensors(G: DataFrame, k: int = 3, scope=WINDOW) -> DataFrame:
+    """The ``k`` warmest temperature values of each window graph, with room and sensor; invalid numbers come last."""
+    order = [xsd_double("value").desc_nulls_last(), "room", "sensor", "value"]
+    rank = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
+    return sensor_values(G, "temp", scope).withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+
+
 def room_values(spark: SparkSession, base: str) -> DataFrame:
     """Room, sensor and value of every PM10 sensor per 10-second window sliding by 5 seconds."""
     G = window_graphs(spark, base, "10 seconds", "5 seconds", [HAS_SENSOR, HAS_VALUE, VALUE_TYPE])
