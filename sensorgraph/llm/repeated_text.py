@@ -47,9 +47,10 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     if not len(start):
         return (empty,) * 5
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
+    # 48 bits are enough to tell the parts around one anchor apart, and take less room in the shuffle.
     strings, begin = np.diff(np.r_[first, len(start)]), start[first]
     part = (total[begin + strings + MATCH_BYTES - 1] - total[begin]) * down[begin] + strings.astype(np.uint64)
-    return text[first], begin, strings, hashes[anchor[first]].view(np.int64), mix(part).view(np.int64)
+    return text[first], begin, strings, hashes[anchor[first]].view(np.int64), (mix(part) >> np.uint64(16)).view(np.int64)
 
 
 def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
