@@ -4,7 +4,8 @@ Every string of 50 bytes has an anchor: the 16 bytes in it with the lowest hash.
 so documents that share a string meet at its anchor's hash. There a document has one part of its text: all its
 strings around that anchor. A part that a lower document has in full, by its hash, repeats as a whole. Only parts that
 differ at one meeting are compared byte by byte, each different one once. For that, each shard sorts its suffixes by refinement, doubling the compared length each
-round from 8 up to 50 bytes, and so finds the least document of every string.
+round from 8 up to 50 bytes, and so finds the least document of every string. Where more parts differ around one anchor
+than a shard holds, Spark groups their single strings by hash instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from sensorgraph.llm.words import _power_table, mix, text_bytes, text_slices
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
+PART_BYTES = 2 * MATCH_BYTES - ANCHOR_BYTES  # of the longest part: all strings around one anchor
 SHARD_BYTES = 1 << 18  # different text that one suffix array holds; larger ones outgrow the processor's cache
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -66,6 +68,28 @@ def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
     return rank
 
 
+def _string_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each 50-byte string begins in joined parts of these sizes, and how many strings each part has."""
+    first, counts = np.cumsum(sizes) - sizes, sizes - MATCH_BYTES + 1
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()), counts
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, string, doc_id, start) of every string, as a hash, in the parts that have a ``spread``."""
+    for batch in batches:
+        batch = batch.filter(batch.column("spread").is_valid())
+        parts = batch.column("part").to_pylist()
+        at, counts = _string_places(np.array([len(p) for p in parts], np.int64))
+        raw = np.frombuffer(b"".join(parts), np.uint8)
+        up, down = _power_table(len(raw) + 1)
+        total = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTES[raw] * up[:-1], out=total[1:])
+        key, doc, start = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("key", "doc_id", "start"))
+        inside = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+        columns = key, mix((total[at + MATCH_BYTES] - total[at]) * down[at]).view(np.int64), doc, start + inside
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "string", "doc_id", "start"])
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, start, strings) of strings that a lower doc_id has too, from (key, doc_id, start, strings, part)
     sorted by key and doc_id. Rows without a part are known to repeat."""
@@ -78,9 +102,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return []
         sizes = np.array([len(p) for p in parts])
         rank = equal_strings(np.frombuffer(b"".join(parts), np.uint8))
-        first = np.cumsum(sizes) - sizes
-        counts = sizes - MATCH_BYTES + 1
-        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        at, counts = _string_places(sizes)
         docs, ranks = np.repeat(np.array([doc for _, doc in parts.values()], np.int64), counts), rank[at]
         least = np.full(rank.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, ranks, docs)
@@ -140,7 +162,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids[lo + text], key, part)], ["doc_id", "key", "part"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 4 + [pa.binary()]
+        kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64()]
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_pylist()
@@ -148,29 +170,42 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 rows = []
                 for t in np.unique(text):
                     own = slice(*np.searchsorted(text, [t, t + 1]))
-                    known, compared = (np.isin(part[own], batch.column(c)[int(lo + t)].values.to_numpy()) for c in (2, 3))
+                    known, compared, crowded = (np.isin(part[own], batch.column(c)[int(lo + t)].values.to_numpy()) for c in (2, 3, 4))
                     doc, at, n, k = ids[lo + t], start[own], strings[own], key[own]
                     for a, b in np.flatnonzero(np.diff(np.r_[False, known, False])).reshape(-1, 2).tolist():
-                        rows.append((int(k[a]), doc, int(at[a] - offsets[t]), int(n[a:b].sum()), None))
-                    for i, s, m in zip(k[compared].tolist(), at[compared].tolist(), n[compared].tolist()):
-                        rows.append((i, doc, s - int(offsets[t]), m, raw[s : s + m + MATCH_BYTES - 1].tobytes()))
-                columns = list(zip(*rows)) or [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc_id", "start", "strings", "part"])
+                        rows.append((int(k[a]), doc, int(at[a] - offsets[t]), int(n[a:b].sum()), None, None))
+                    for chosen, spread in ((compared, None), (crowded, doc)):
+                        for i, s, m in zip(k[chosen].tolist(), at[chosen].tolist(), n[chosen].tolist()):
+                            rows.append((i, doc, s - int(offsets[t]), m, raw[s : s + m + MATCH_BYTES - 1].tobytes(), spread))
+                columns = list(zip(*rows)) or [()] * 6
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc_id", "start", "strings", "part", "spread"])
+
+    def in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeats(b.filter(b.column("spread").is_null()).select(["key", "doc_id", "start", "strings", "part"]) for b in batches)
 
     meeting, equal = Window.partitionBy("key"), Window.partitionBy("key", "part")
     met = (
         docs.mapInArrow(anchors, "doc_id long, key long, part long").repartition("key")
         .withColumn("known", F.col("doc_id") > F.min("doc_id").over(equal))
         .withColumn("differ", (F.min("part").over(meeting) < F.max("part").over(meeting)) & (F.min("doc_id").over(meeting) < F.max("doc_id").over(meeting)))
+        .withColumn("crowded", F.count(F.when(~F.col("known"), 1)).over(meeting) * PART_BYTES > SHARD_BYTES)
         .where("known or differ").groupBy("doc_id")
-        .agg(F.collect_set(F.when(F.col("known"), F.col("part"))).alias("known"), F.collect_set(F.when(~F.col("known"), F.col("part"))).alias("compared"))
+        .agg(
+            F.collect_set(F.when(F.col("known"), F.col("part"))).alias("known"),
+            F.collect_set(F.when(~F.col("known") & ~F.col("crowded"), F.col("part"))).alias("compared"),
+            F.collect_set(F.when(~F.col("known") & F.col("crowded"), F.col("part"))).alias("crowded"),
+        )
     )
     # Both joins with the texts are left joins over the same rows, so that Spark shuffles the texts only once.
     text = F.when(F.col("known").isNotNull(), F.col("text")).alias("text")
-    met = docs.join(met, "doc_id", "left").select("doc_id", text, "known", "compared")
-    met = met.mapInArrow(parts, "key long, doc_id long, start long, strings long, part binary")
-    repeats = met.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_repeats, "doc_id long, start long, strings long")
-    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
+    met = docs.join(met, "doc_id", "left").select("doc_id", text, "known", "compared", "crowded")
+    met = met.mapInArrow(parts, "key long, doc_id long, start long, strings long, part binary, spread long").repartition("key", "spread")
+    repeats = met.sortWithinPartitions("key", "doc_id").mapInArrow(in_shards, "doc_id long, start long, strings long")
+    # Both functions pick their rows themselves: a filter would move before the shuffle, which then ran twice.
+    strings = met.mapInArrow(_single_strings, "key long, string long, doc_id long, start long")
+    least = strings.groupBy("key", "string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    again = strings.join(least, ["key", "string"]).where("doc_id > least").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
+    repeats = repeats.unionByName(again).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])

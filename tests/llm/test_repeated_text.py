@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -26,7 +27,7 @@ def plain(rows):
     return out
 
 
-@pytest.mark.parametrize("shard", [1 << 20, 3000])
+@pytest.mark.parametrize("shard", [1 << 20, 3000, 100])
 def test_equals_a_search_for_every_string(documents, monkeypatch, shard):
     monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
     rng = random.Random(shard)
@@ -47,6 +48,29 @@ def test_equals_a_search_for_every_string(documents, monkeypatch, shard):
         assert r["n_bytes"] - sum(s["end"] - s["start"] for s in r["spans"]) == len(r["kept"])
 
 
+def test_a_common_line_stays_within_a_shard(documents, monkeypatch):
+    most, search = 3000, repeated_text._repeats
+
+    def watched(batches):
+        def checked():
+            held = Counter()
+            for batch in batches:
+                for key, part in zip(batch.column(0).to_pylist(), batch.column(4).to_pylist()):
+                    held[key] += len(part or b"")
+                    assert held[key] <= most, "one task holds more than a shard"
+                yield batch
+
+        return search(checked())
+
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", most)
+    monkeypatch.setattr(repeated_text, "_repeats", watched)
+    rng = random.Random(5)
+    line = "".join(rng.choices("abcdefgh ", k=58))
+    rows = [(i, "".join(rng.choices("ijklmnop", k=70)) + line[i % 5 :] + "".join(rng.choices("qrstuvwx", k=70))) for i in range(300)]
+    found = drop_repeated_text(documents(rows)).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == plain(rows)
+
+
 def test_clashing_columns_and_empty_table(spark, documents):
     odd = spark.createDataFrame([(2, "b" * 60, 1), (1, "b" * 55, 2), (2, "b" * 60, 3)], "doc_id long, text string, key int")
     assert sorted((r["doc_id"], len(r["kept"])) for r in drop_repeated_text(odd).collect()) == [(1, 55), (2, 0), (2, 0)]
