@@ -65,6 +65,16 @@ def test_checksums_and_context(documents):
     assert rows[1]["spans"][0]["score"] > rows[2]["spans"][0]["score"]
 
 
+def test_an_iban_ends_where_its_country_says(documents):
+    # Account numbers published as examples, and one made up for a country code that is not in use.
+    ibans = ["BE68539007547034", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332", "NO93 8601 1117 947", "ZZ65 1234 5678 9012"]
+    texts = [before + iban + after for iban in ibans for before, after in (("", ""), ("IBAN ", ", BIC GKCCBEBB"))]
+    texts += [iban + after for iban in ibans[:5] for after in (" BIC GKCCBEBB", " 2024", " A", " GKCC BEBB 2024")]
+    wanted = [i for i in ibans for _ in range(2)] + [i for i in ibans[:5] for _ in range(4)]
+    found = {r["doc_id"]: [s["text"] for s in r["spans"] if s["kind"] == "iban"] for r in find_personal_data(documents(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(len(texts))] == [[w] for w in wanted]
+
+
 def test_extra_columns_and_empty_table(spark, documents):
     odd = spark.createDataFrame([(1, "a@b.cd", "x", "y")] * 3, "doc_id long, text string, spans string, gaps_email string")
     assert [len(r["spans"]) for r in find_personal_data(odd).collect()] == [1, 1, 1]
