@@ -11,12 +11,16 @@ asked has few edits, so some window of it is untouched and has the very same fin
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from sensorgraph.llm.tables import saved, unused
 from sensorgraph.llm.words import SHINGLE_WORDS, mix, shingle_hashes, text_slices, word_hashes
 
 MIN_SIMILARITY = 0.8
@@ -47,9 +51,13 @@ def window_fingerprints(words: np.ndarray, sizes: set[int]) -> dict[int, np.ndar
 
 
 class ItemIndex:
-    """Items by the fingerprints of their windows."""
+    """Items by the fingerprints of their windows.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``shared`` has, in order, the shingles that several items of the whole benchmark have, and ``spread`` in how many.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], shared: np.ndarray, spread: np.ndarray):
+        self.shared, self.spread = shared, spread
         words, starts = word_hashes(pa.array([text for _, text in items], pa.string()))
         self.items = []  # (item_id, number of words, shingle counts)
         anchors: dict[int, list[tuple[int, int, int]]] = {}
@@ -62,8 +70,6 @@ class ItemIndex:
             for at in {*range(0, len(marks), size // 2), len(marks) - 1}:
                 anchors.setdefault(size, []).append((int(marks[at]), len(self.items), at))
             self.items.append((item_id, len(own), self._counts(own)))
-        spread = Counter(s for _, _, counts in self.items for s in counts)
-        self.weights = {s: 1 / n for s, n in spread.items()}  # a shingle that many items share says less
         self.tables = {}
         for size, own in anchors.items():
             marks = np.array([m for m, _, _ in own], np.uint64)
@@ -82,11 +88,18 @@ class ItemIndex:
     def _counts(words: np.ndarray) -> Counter:
         return Counter(shingle_hashes(words, np.array([0, len(words)]))[0].tolist())
 
+    def _weights(self, shingles: np.ndarray) -> list[float]:
+        """A shingle that many items share says less."""
+        if not len(self.shared):
+            return [1.0] * len(shingles)
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, 1 / self.spread[at], 1.0).tolist()
+
     def similarity(self, item: Counter, words: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item's shingles and those of ``words``."""
         own, less, more = self._counts(words), 0.0, 0.0
-        for s in item.keys() | own.keys():
-            weight = self.weights.get(s, 1.0)
+        shingles = item.keys() | own.keys()
+        for s, weight in zip(shingles, self._weights(np.fromiter(shingles, np.uint64, len(shingles)))):
             less += weight * min(item[s], own[s])
             more += weight * max(item[s], own[s])
         return less / more if more else 0.0
@@ -131,22 +144,46 @@ class ItemIndex:
                 return
 
 
-def leaked_items(text: Column, benchmark: DataFrame) -> Column:
-    """An array of the benchmark items (item_id, text) that each whole text holds.
+@F.arrow_udf(ArrayType(LongType()))
+def _item_shingles(texts: pa.Array) -> pa.Array:
+    """The different shingles of each item that is long enough to match."""
+    out: list[np.ndarray] = []
+    for lo, hi in text_slices(texts):
+        words, starts = word_hashes(texts[lo:hi])
+        for a, b in zip(starts[:-1], starts[1:]):
+            own = words[a:b] if b - a >= SHINGLE_WORDS else words[:0]
+            out.append(np.unique(shingle_hashes(own, np.array([0, len(own)]))[0]).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+def _finders(benchmark: DataFrame) -> tuple[int, Iterator[Callable[[Column], Column]]]:
+    """The number of parts of the benchmark, and for each part what finds its items in a text."""
+    known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    parts = 1 + known.count() // ITEMS_AT_ONCE
 
-    An element has item_id, start (number of words before the place) and similarity, at least 0.8 over
+    def each() -> Iterator[Callable[[Column], Column]]:
+        counts = known.select(F.explode(_item_shingles("text")).alias("shingle")).groupBy("shingle").count().where("count > 1").toArrow()
+        shared, spread = counts["shingle"].to_numpy().view(np.uint64), counts["count"].to_numpy()
+        order = np.argsort(shared)
+        for part in range(parts):
+            rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+            yield _finder(ItemIndex(sorted((r["item_id"] or 0, r["text"]) for r in rows), shared[order], spread[order]))
+
+    return parts, each()
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of ``docs`` and a ``leak`` for each benchmark item (item_id, text) that a whole text holds.
+
+    A leak has item_id, start (number of words before the place) and similarity, at least 0.8 over
     shingles of five words; each item is listed once, at its most similar place. A null or empty text holds
     none. Items that are null or have fewer than five words are too short to tell a leak from chance and match
-    nothing; equal items are all listed. The benchmark goes to the tasks in parts of bounded size.
+    nothing; equal items are all listed. A large benchmark is searched for in parts, each in a pass that is
+    written before the next; the parts do not change what is found.
     """
-    known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
-    parts = 1 + known.count() // ITEMS_AT_ONCE
-    found = []
-    for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = ItemIndex(sorted((r["item_id"] or 0, r["text"]) for r in rows))
-        found.append(_finder(index)(text))
-    return F.concat(*found)
+    parts, finders = _finders(benchmark)
+    found = (docs.select(*columns, F.explode(find(F.col("text"))).alias("leak")) for find in finders)
+    return reduce(DataFrame.union, [saved(leaks, "leaks") if parts > 1 else leaks for leaks in found])
 
 
 def _finder(index: ItemIndex):
@@ -163,11 +200,16 @@ def _finder(index: ItemIndex):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item."""
-    return docs.where(F.size(leaked_items(F.col("text"), benchmark)) == 0)
+    parts, finders = _finders(benchmark)
+    if parts == 1:
+        return docs.where(F.size(next(finders)(F.col("text"))) == 0)
+    digest, of_text = unused(docs, "digest"), F.sha2(F.col("text").cast("binary"), 256)
+    leaked = leaked_items(docs, benchmark, of_text.alias(digest)).select(digest).distinct()
+    return docs.withColumn(digest, of_text).join(leaked, digest, "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Each benchmark item found in a document, with its place and similarity."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    leaks = leaked_items(F.col("text"), spark.read.parquet(f"{base}/benchmark.parquet"))
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.item_id", "leak.start", "leak.similarity")
+    leaks = leaked_items(docs, spark.read.parquet(f"{base}/benchmark.parquet"), "doc_id")
+    return leaks.select("doc_id", "leak.item_id", "leak.start", "leak.similarity")

@@ -5,10 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from sensorgraph.llm import decontaminate
-from sensorgraph.llm.decontaminate import drop_contaminated, leaked_items
+from sensorgraph.llm.decontaminate import document_leaks, drop_contaminated, leaked_items
 
 WORDS = ["w%d" % i for i in range(400)] + ["the", "of", "and"] * 40
 
@@ -51,7 +49,9 @@ def test_equals_every_window(spark, documents, monkeypatch):
     for at_once in (20_000, 15):
         monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
         benchmark = spark.createDataFrame(items + [(99, None), (98, "")], "item_id long, text string")
-        found = {r[0]: {x["item_id"] for x in r[1]} for r in docs.select("doc_id", leaked_items(F.col("text"), benchmark)).collect()}
+        found = {i: set() for i in range(len(texts))}
+        for r in leaked_items(docs, benchmark, "doc_id").collect():
+            found[r["doc_id"]].add(r["leak"]["item_id"])
         expected = {i: plain(t, items) for i, t in enumerate(texts) if i != 3}
         assert sum(map(bool, expected.values())) > 50
         assert {i: found[i] for i in expected} == expected
@@ -59,6 +59,20 @@ def test_equals_every_window(spark, documents, monkeypatch):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, f in found.items() if not f}
 
 
+def test_parts_do_not_change_similarities(spark, documents, monkeypatch, tmp_path):
+    rng = random.Random(8)
+    common = " ".join(rng.choices(WORDS[:400], k=12))
+    items = [(i, common + " " + " ".join(rng.choices(WORDS[:400], k=20))) for i in range(12)]
+    texts = [(i, item.rsplit(" ", i % 3)[0] + " and more words follow here") for i, item in items]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = []
+    for at_once in (20_000, 3):
+        monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
+        found.append(sorted((r[0], r[1], r[2], round(r[3], 9)) for r in document_leaks(spark, str(tmp_path)).collect()))
+    assert len(found[0]) >= 12 and found[0] == found[1]
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert drop_contaminated(documents([(1, "some text"), (2, None)]), benchmark).count() == 2
