@@ -40,8 +40,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def rows(df, order=None):
-    """Collected rows as sorted tuples, for order-free comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from tables import rows
 from sensorgraph.functions.terms import boolean_value
 from sensorgraph.plans.export import ntriples
 from sensorgraph.plans.exposure import daily_air_quality, room_exceedances

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from tables import rows
 from sensorgraph.operators import graph as g
 from sensorgraph.operators import ingest
 from sensorgraph.operators.graph import Lit

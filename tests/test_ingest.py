@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from tables import rows
 from sensorgraph.operators import filters, ingest
 from sensorgraph.operators.rdfxml import NotRdfXml, triples
 from sensorgraph.operators.ranking import pair_climate, rank_aqi, scored_pollutants

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from tables import rows
 from sensorgraph.plans.home_queries import newest_sensors
 from sensorgraph.plans.message_graph import sensor_uptime, silent_sensors
 from sensorgraph.vocab import HAS_SENSOR, INSTALLED_AT, MAINTENANCE, PERFORMED_AT, RDF_TYPE, SENSOR_CLASS, VALUE_TYPE
