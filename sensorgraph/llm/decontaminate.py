@@ -2,7 +2,8 @@
 
 Windows of every text get SimHash fingerprints, in the sizes that suit the items. A multi-index over the
 fingerprints of the items' own windows meets every window within the Hamming radius. The exact weighted
-similarity of word shingles, over a stretch as long as the item, then decides.
+similarity of word shingles then decides, over the stretch around the window where it is highest: a copy may
+lack the item's first or last words, or have words of its own.
 
 An item has windows of up to half its length, each half a window after the last. A copy as similar as
 asked has few edits, so some window of it is untouched and has the very same fingerprint.
@@ -27,7 +28,7 @@ MIN_SIMILARITY = 0.8
 RADIUS = 3  # in 64 bits: of the four 16-bit blocks, at least one is then the same
 BLOCKS, BLOCK_BITS = 4, 16
 SMALLEST_WINDOW, LARGEST_WINDOW = 4, 32  # neighbouring word pairs
-# Words by which a copy's start and end may be off, seen from an untouched window inside it.
+# Words by which start and end may be off where an item repeats its own shingles, seen from an untouched window.
 SLACKS = sorted(((a, b) for a in range(-2, 3) for b in range(-2, 3)), key=lambda x: abs(x[0]) + abs(x[1]))
 ITEMS_AT_ONCE = 20_000  # items whose index goes to every task together
 LEAKS = "array<struct<item_id:bigint,start:int,similarity:double>>"
@@ -59,7 +60,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], shared: np.ndarray, spread: np.ndarray):
         self.shared, self.spread = shared, spread
         words, starts = word_hashes(pa.array([text for _, text in items], pa.string()))
-        self.items = []  # (item_id, number of words, shingle counts)
+        self.items = []  # (item_id, number of words, shingle counts, different shingles)
         anchors: dict[int, list[tuple[int, int, int]]] = {}
         for i, (item_id, _) in enumerate(items):
             own = words[starts[i] : starts[i + 1]]
@@ -69,7 +70,8 @@ class ItemIndex:
             marks = window_fingerprints(own, {size})[size]
             for at in {*range(0, len(marks), size // 2), len(marks) - 1}:
                 anchors.setdefault(size, []).append((int(marks[at]), len(self.items), at))
-            self.items.append((item_id, len(own), self._counts(own)))
+            counts = self._counts(own)
+            self.items.append((item_id, len(own), counts, np.fromiter(counts, np.uint64, len(counts))))
         self.tables = {}
         for size, own in anchors.items():
             marks = np.array([m for m, _, _ in own], np.uint64)
@@ -134,14 +136,40 @@ class ItemIndex:
         first, end = int(starts[text]), int(starts[text + 1])
         if place + size + 1 > end:
             return  # the window runs from one text into the next
-        _, length, counts = self.items[i]
-        for before, after in SLACKS:  # words were added or lost on either side of the window
-            lo = max(start + before, first)
-            similarity = self.similarity(counts, words[lo : min(start + length + after, end)])
+        _, length, counts, different = self.items[i]
+        more = 1 + int(length * (1 / MIN_SIMILARITY - 1))  # words of its own that a similar copy may have
+        lo = max(start - more, first)
+        similarity, at = self._best_stretch(counts, different, words[lo : min(start + length + more, end)], place - lo, size)
+        stretches = [(similarity, lo + at)]
+        if similarity < MIN_SIMILARITY and len(different) < sum(counts.values()):
+            for before, after in SLACKS:
+                lo = max(start + before, first)
+                stretches.append((self.similarity(counts, words[lo : min(start + length + after, end)]), lo))
+        for similarity, lo in stretches:
             if similarity >= MIN_SIMILARITY and (similarity, first - lo) > best.get((text, i), (0, 0)):
                 best[text, i] = (similarity, first - lo)
-            if similarity == 1:
-                return
+
+    def _best_stretch(self, counts: Counter, different: np.ndarray, words: np.ndarray, place: int, size: int) -> tuple[float, int]:
+        """The similarity of the stretch of ``words`` around a window that is most like an item, and where it begins.
+
+        A stretch has a similarity of at least x if (1 + x) times the weight it shares with the item, less x times its own
+        weight, is at least x times the item's. Each shingle adds its part to that sum, so both ends are chosen on their own.
+        """
+        shingles = shingle_hashes(words, np.array([0, len(words)]))[0]
+        weights = np.array(self._weights(shingles))
+        shared = np.where(np.isin(shingles, different), weights, 0)
+        best, least = (0.0, 0), MIN_SIMILARITY
+        while True:
+            sums = np.concatenate([[0.0], np.cumsum((1 + least) * shared - least * weights)])
+            inside = place + size + 2 - SHINGLE_WORDS
+            lo, hi = int(sums[: place + 1].argmin()), inside + int(sums[inside:].argmax())
+            similarity = self.similarity(counts, words[lo : hi + SHINGLE_WORDS - 1])
+            if similarity <= best[0]:
+                return best
+            best = similarity, lo
+            if similarity < MIN_SIMILARITY:
+                return best
+            least = similarity
 
 
 @F.arrow_udf(ArrayType(LongType()))

@@ -16,17 +16,22 @@ def shingles(words):
 
 
 def plain(text, items):
-    """Items that some window of nearly their size resembles."""
+    """Items that some window, of whatever length, resembles."""
     words, out = (text or "").lower().split(), set()
+    own_shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     for item_id, item in items:
         own = item.lower().split()
         a = shingles(own)
-        if len(own) < 5 or sum((a & shingles(words)).values()) < 0.8 * sum(a.values()):
+        size = sum(a.values())
+        if len(own) < 5 or sum((a & Counter(own_shingles)).values()) < 0.8 * size:
             continue  # no window can hold enough of it
-        for n in range(len(own) - 2, len(own) + 3):
-            for i in range(len(words) - n + 1 if n >= 5 else 0):
-                b = shingles(words[i : i + n])
-                if sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+        for i in range(len(own_shingles)):
+            left, shared = a.copy(), 0
+            for n, shingle in enumerate(own_shingles[i : i + size * 5 // 4 + 1], 1):
+                if left[shingle] > 0:
+                    left[shingle] -= 1
+                    shared += 1
+                if shared >= 0.8 * (size + n - shared):
                     out.add(item_id)
     return out
 
@@ -59,6 +64,23 @@ def test_equals_every_window(spark, documents, monkeypatch):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, f in found.items() if not f}
 
 
+def test_finds_copies_that_are_cut_short(spark, documents):
+    rng = random.Random(9)
+    fresh = iter("n%d" % i for i in range(10**6))
+    items = [(i, " ".join(next(fresh) for _ in range(n))) for i, n in enumerate([30, 60, 150] * 10)]
+    texts = []
+    for i, item in items:
+        own = item.split()
+        for _ in range(8):
+            gone = rng.randrange(len(own) // 6 + 1)
+            cut = own[gone:] if rng.random() < 0.5 else own[: len(own) - gone]
+            texts.append((i, [next(fresh) for _ in range(20)] + cut + [next(fresh) for _ in range(20)]))
+    similar = {j for j, (i, words) in enumerate(texts) if plain(" ".join(words), [items[i]])}
+    docs = documents([(j, " ".join(words)) for j, (_, words) in enumerate(texts)])
+    found = {(r["doc_id"], r["leak"]["item_id"]) for r in leaked_items(docs, spark.createDataFrame(items, "item_id long, text string"), "doc_id").collect()}
+    assert len(similar) > 200 and found == {(j, texts[j][0]) for j in similar}
+
+
 def test_parts_do_not_change_similarities(spark, documents, monkeypatch, tmp_path):
     rng = random.Random(8)
     common = " ".join(rng.choices(WORDS[:400], k=12))
