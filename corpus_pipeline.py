@@ -19,27 +19,31 @@ from sensorgraph.llm.tables import saved
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts without any letter go."""
-    return docs.where(language_of(F.col("text"), learn_profiles(docs))["lang"] != UNKNOWN)
+    """Documents in one of the labelled languages; texts that are null or have no letter go.
+
+    Where no document has a lang, there is no language to reject, and every text with a letter stays.
+    """
+    profiles = learn_profiles(docs)
+    return docs.where(language_of(F.col("text"), profiles)["lang"] != UNKNOWN if profiles else F.col("text").rlike(r"\p{L}"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without the lines that a large share of their source's documents repeat."""
+    """All documents, without the lines that a large share of their source's documents repeat; null texts stay null."""
     return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of similar ones."""
+    """One document of each group of similar ones; null and empty texts are similar to nothing."""
     return keep_one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark; null and empty texts hold none, and equal rows share their fate."""
     return drop_contaminated(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token pieces of all documents, packed into training sequences."""
+    """Token pieces of all documents, packed into training sequences; a null or empty text is its end token alone."""
     return packed_tokens(docs)
 
 
