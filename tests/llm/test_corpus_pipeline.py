@@ -36,3 +36,8 @@ def test_odd_and_empty_documents(spark, data_dir, scratch):
     odd.limit(0).write.parquet(scratch + "/documents.parquet")
     spark.read.parquet(data_dir + "/odd/benchmark.parquet").write.parquet(scratch + "/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_unlabelled_documents_stay(spark, documents):
+    rows = [(1, "no label at all", None, "site", 15), (2, "12 34", None, "site", 5), (3, None, None, "site", 0), (4, "noch ein Text", None, None, 13)]
+    assert {r["doc_id"] for r in corpus_pipeline.in_known_language(spark, documents(rows), "").collect()} == {1, 4}
