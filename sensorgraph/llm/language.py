@@ -51,7 +51,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_NGRAMS) -> dict[str,
             texts, langs = pc.utf8_lower(batch.column(0)), batch.column(1)
             for lang in langs.unique().to_pylist():
                 own, total = texts.filter(pc.equal(langs, lang)), np.zeros(0, np.int64)
-                for lo, hi in text_slices(own, 4 << 20):
+                for lo, hi in text_slices(own):
                     part = np.bincount(ngrams(text_bytes(own[lo:hi])[0]), minlength=len(total))
                     part[: len(total)] += total
                     total = part

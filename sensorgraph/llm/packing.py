@@ -38,13 +38,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for lo, hi in text_slices(texts, 4 << 20):
+            for lo, hi in text_slices(texts):
                 rows = []
                 for doc, ids in zip(batch.column(0)[lo:hi].to_pylist(), encoder.encode(texts[lo:hi].to_pylist())):
                     ids += end
                     n = len(ids) // 4
                     rows += [(doc, at, min(length, n - at), n, ids[4 * at : 4 * (at + length)]) for at in range(0, n, length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+        encoder.forget_words()
 
     names, kinds = ["doc_id", "start", "length", "doc_tokens", "ids"], [pa.int64()] * 4 + [pa.binary()]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

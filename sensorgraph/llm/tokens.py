@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000  # about 80 MB in each Python worker
+CACHED_WORDS = 400_000  # about 80 MB in each Python worker, until ``forget_words``
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -68,6 +68,11 @@ class TextEncoder:
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
+    def forget_words(self) -> None:
+        """To be called at a task's end, as Python workers live on and later jobs need the memory."""
+        self.known.clear()
+
+
 @functools.cache
 def text_encoder(path: str) -> TextEncoder:
     """The Python worker's encoder for ``path``, kept from task to task."""
