@@ -11,7 +11,7 @@ from sensorgraph.sources.tables import Ingested, read_table, sensor_messages
 MESSAGE_COLUMNS = ("msg_id", "home_id", "received_at", "doc")
 # Session setting: into how many partitions stored messages are dealt before they are parsed. Unset on a
 # cluster, where the table has many splits; the number of cores suits a single small file.
-PARSE_PARTITIONS = "sensorgraph.parse.partitions"
+PARSE_PARTITIONS = "spark.sensorgraph.parse.partitions"
 
 
 def parsed_messages(spark: SparkSession, base: str, keep_doc: bool = False) -> DataFrame:

@@ -39,14 +39,15 @@ def stream_documents(spark: SparkSession, folder: str, schema, files_per_batch:
     return reader.parquet(folder)
 
 
-def readings_of(messages: DataFrame) -> DataFrame:
-    """Readings of a message stream (no de-duplication; the windowed stages group copies)."""
-    parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS), keep_doc=False)
+def readings_of(messages: DataFrame, keep=()) -> DataFrame:
+    """Readings of a message stream, with the message's columns ``keep`` (no de-duplication; the windowed stages group copies)."""
+    parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS, *keep), keep_doc=False)
     ok = ingest.with_reading_parts(parsed.where(F.col("parsed"))).where(ingest.reject_reason().isNull())
-    rows = ok.select("msg_id", "home_id", "received_at", F.explode(ingest.reading_structs()).alias("r"))
+    rows = ok.select("msg_id", "home_id", "received_at", *keep, F.explode(ingest.reading_structs()).alias("r"))
     return rows.select(
         "msg_id",
         "home_id",
+        *keep,
         F.coalesce(F.col("r.ts"), F.col("received_at")).alias("ts"),
         F.col("r.room").alias("room"),
         F.col("r.sensor").alias("sensor"),
@@ -55,10 +56,11 @@ def readings_of(messages: DataFrame) -> DataFrame:
     )
 
 
-def triples_of(messages: DataFrame) -> DataFrame:
-    """Triples of a message stream with the message time (copies are grouped downstream)."""
+def triples_of(messages: DataFrame, predicates=None) -> DataFrame:
+    """Triples of a message stream with the message time, all or those of some ``predicates`` (copies are grouped downstream)."""
     parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS), keep_doc=False).where(F.col("parsed"))
-    rows = parsed.select("msg_id", ingest.message_time().alias("ts"), F.explode("triples").alias("t"))
+    wanted = F.col("triples") if predicates is None else F.filter("triples", lambda t: t["p"].isin(*predicates))
+    rows = parsed.select("msg_id", ingest.message_time().alias("ts"), F.explode(wanted).alias("t"))
     return rows.select("msg_id", "ts", *[F.col("t")[f].alias(f) for f in ingest.TRIPLE_FIELDS])
 
 
@@ -132,13 +134,16 @@ def graph_query(
     size: str = "5 seconds",
     slide: str | None = None,
     trigger=None,
+    predicates=None,
 ) -> StreamingQuery:
     """Standing graph query: ``query`` runs on each final window graph and its answer is written.
 
+    Name in ``predicates`` those that its patterns use, so that no other triples wait for their window's end.
+
     ``query`` takes a graph with ``window_start, window_end`` scope columns and returns
     solutions keeping them; several windows may close in one batch.
     """
-    graphs = final_rows(triples_of(messages), lateness, size, slide, list(g.TERM_COLUMNS))
+    graphs = final_rows(triples_of(messages, predicates), lateness, size, slide, list(g.TERM_COLUMNS))
     return _start(graphs.writeStream.foreachBatch(batch_folder_writer(sink, query)), checkpoint, trigger)
 
 
