@@ -194,25 +194,30 @@ def union(left: DataFrame, right: DataFrame) -> DataFrame:
 def compatible_join(left: DataFrame, right: DataFrame, always, maybe, scope=()) -> DataFrame:
     """Join where the ``maybe`` variables may be unbound on either side and unbound matches anything.
 
-    The ``always`` variables (bound on both sides) and the scope are the equi-join keys, so the
-    join stays a hash or sort-merge join; each ``maybe`` variable is a residual condition
-    (either side unbound, or equal terms) and the result binds whichever side is bound.
+    The ``always`` variables are bound on both sides, and may be none. A pair of solutions has to agree on the variables
+    that both bind, which depends on what each binds. So every solution is dealt out once for each set of variables that a
+    partner may bind, with the terms to agree on as its key, and one equi-join finds each pair exactly once. The result binds
+    whichever side is bound.
     """
-    keys = list(scope) + list(always)
-    l, r = left.alias("l"), right.alias("r")
-
-    def cols_of(v):
-        return [v] + [v + m for m in META if v + m in left.columns or v + m in right.columns]
-
-    cond = [F.col("l." + k) == F.col("r." + k) for k in keys]
-    for v in maybe:
-        both = reduce(
-            lambda a, b: a & b, [F.col("l." + c).eqNullSafe(F.col("r." + c)) for c in cols_of(v) if c in left.columns and c in right.columns]
-        )
-        cond.append(F.col("l." + v).isNull() | F.col("r." + v).isNull() | both)
-    joined = l.join(r, on=reduce(lambda a, b: a & b, cond), how="inner")
-    out = [F.col("l." + k).alias(k) for k in keys]
-    merged = set(keys)
+    keys = [*scope, *always]
+
+    def cols_of(v: str) -> list[str]:
+        return [c for c in (v, *(v + m for m in META)) if c in left.columns or c in right.columns]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        bound = reduce(lambda a, b: a + b, [F.when(F.col(v).isNotNull(), 1 << i).otherwise(0) for i, v in enumerate(maybe)], F.lit(0))
+        side = side.withColumn(own, bound).withColumn(other, F.explode(F.array(*map(F.lit, range(1 << len(maybe))))))
+        terms = {}
+        for i, v in enumerate(maybe):
+            both = F.col(own).bitwiseAND(F.col(other)).bitwiseAND(F.lit(1 << i)) != 0
+            terms |= {"_key_" + c: F.when(both, F.col(c)) for c in cols_of(v) if c in left.columns and c in right.columns}
+        return side.withColumns(terms)
+
+    l, r = dealt(left, "_left", "_right").alias("l"), dealt(right, "_right", "_left").alias("r")
+    on = [F.col("l." + k) == F.col("r." + k) for k in [*keys, "_left", "_right"]]
+    on += [F.col("l." + c).eqNullSafe(F.col("r." + c)) for c in l.columns if c.startswith("_key_")]
+    joined = l.join(r, on=reduce(lambda a, b: a & b, on), how="inner")
+    out, merged = [F.col("l." + k).alias(k) for k in keys], set(keys)
     for v in maybe:
         for c in cols_of(v):
             lc = F.col("l." + c) if c in left.columns else F.lit(None)
@@ -281,60 +286,60 @@ def numeric_aggregates(sol: DataFrame, by, value: Column) -> DataFrame:
     )
 
 
-def number_rows(df: DataFrame, order, name: str = "rank") -> DataFrame:
-    """Number rows 1..n in a total order across the whole table without one task holding it all.
+def number_rows(df: DataFrame, order, name: str = "rank", scope=()) -> DataFrame:
+    """Number the rows of each ``scope`` (or of the whole table) 1..n in a total order, without one task holding them all.
 
-    The table is range-sorted, its sorted partitions are saved with ``checkpoint`` so that the
-    order is fixed, and each row's number is its partition's offset (from a table of per-partition
-    counts, one row per partition) plus its position within the partition.
+    The table is range-sorted, its sorted partitions are saved with ``checkpoint`` so that the order is fixed, and each row's
+    number is the number of its scope's rows in earlier partitions plus its position within its own.
     """
-    s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    s = df.orderBy(*scope, *order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     s = s.checkpoint(eager=True)
-    counts = s.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_m0"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    ranked = s.join(F.broadcast(offsets.select("_pid", "_m0", "_off")), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long")).drop(
-        "_pid", "_mid", "_m0", "_off"
-    )
-
-
-def slice_rows(df: DataFrame, order, offset: int, limit: int, name: str = "rank") -> DataFrame:
-    """``ORDER BY ... OFFSET o LIMIT n`` with the overall position: a top-(o+n) per task, merged."""
-    top = df.orderBy(*order).limit(offset + limit)
-    ranked = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.where(F.col(name) > offset)
-
-
-def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool = False) -> DataFrame:
-    """Distinct pairs joined by a path of one or more edges (``p+``), ending on cycles.
-
-    Semi-naive evaluation: each round joins only the pairs found in the previous round with the
-    edges and keeps those not yet known, until no new pair appears. The known pairs are
-    checkpointed every round, so the plan never grows with the path length. With ``with_depth``
-    the result carries the length of the shortest path.
+    counts = s.groupBy(*scope, "_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_m0"))
+    earlier = Window.partitionBy(*scope).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    offsets = offsets.withColumnsRenamed({c: "_of_" + c for c in (*scope, "_pid")})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_of_" + c)) for c in (*scope, "_pid")])
+    # Without a scope there is one offset for each partition.
+    ranked = s.join(offsets if scope else F.broadcast(offsets), same)
+    return ranked.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long")).select(*df.columns, name)
+
+
+def slice_rows(df: DataFrame, order, offset: int, limit: int, name: str = "rank", scope=()) -> DataFrame:
+    """``ORDER BY ... OFFSET o LIMIT n`` in each ``scope`` (or the whole table), with the position: a top-(o+n) per task, merged."""
+    top = df if scope else df.orderBy(*order).limit(offset + limit)
+    ranked = top.withColumn(name, F.row_number().over(Window.partitionBy(*scope).orderBy(*order)).cast("long"))
+    return ranked.where(F.col(name) <= offset + limit).where(F.col(name) > offset)
+
+
+def closure(edges: DataFrame, src: str = "a", dst: str = "b", with_depth: bool = False, scope=()) -> DataFrame:
+    """Distinct pairs joined by a path of one or more edges (``p+``) within their ``scope``, ending on cycles.
+
+    Semi-naive evaluation: each round joins only the pairs found in the previous round with the edges and keeps those not
+    yet known, for all scopes at once, until no new pair appears. A round writes its new pairs only, so the plan never grows
+    with the path length; the rounds' files are joined to one now and then. With ``with_depth`` the result carries the length
+    of the shortest path.
     """
-    e = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct()
-    known = e.withColumn("_d", F.lit(1)).checkpoint(eager=True)
-    frontier = known
-    step = 1
+    scope, a, b = list(scope), F.col(src).alias("_a"), F.col(dst).alias("_b")
+    e = edges.select(*scope, a, b).distinct()
+    frontier = e.withColumn("_d", F.lit(1)).checkpoint(eager=True)
+    e, rounds, depth = frontier.drop("_d"), [frontier], 1
     while True:
-        step += 1
-        nxt = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f._b") == F.col("e._a"))
-            .select(F.col("f._a").alias("_a"), F.col("e._b").alias("_b"))
-            .distinct()
-            .join(known.select("_a", "_b"), ["_a", "_b"], "left_anti")
-            .withColumn("_d", F.lit(step))
+        depth += 1
+        known = reduce(DataFrame.unionByName, rounds)
+        if len(rounds) == 10:
+            known = known.checkpoint(eager=True)
+            rounds = [known]
+        steps = frontier.select(*scope, "_a", F.col("_b").alias("_at")).join(e.withColumnRenamed("_a", "_at"), [*scope, "_at"])
+        frontier = (
+            steps.select(*scope, "_a", "_b").distinct()
+            .join(known.select(*scope, "_a", "_b"), [*scope, "_a", "_b"], "left_anti")
+            .withColumn("_d", F.lit(depth))
             .checkpoint(eager=True)
         )
-        if nxt.isEmpty():
+        if frontier.isEmpty():
             break
-        known = known.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    out = known.select(F.col("_a").alias(src), F.col("_b").alias(dst), F.col("_d").alias("depth"))
+        rounds.append(frontier)
+    out = known.select(*scope, F.col("_a").alias(src), F.col("_b").alias(dst), F.col("_d").alias("depth"))
     return out if with_depth else out.drop("depth")
 
 
@@ -388,20 +393,23 @@ def path(graph: DataFrame, start: str, steps, end: str, scope=()) -> DataFrame:
     return current.withColumnRenamed("_at", end)
 
 
-def reachable(graph: DataFrame, step, mode: str = "+", start: str = "a", end: str = "b") -> DataFrame:
-    """Distinct pairs connected by ``step+`` (one or more), ``step*`` (zero or more) or ``step?``
-    (zero or one) over a static graph. Zero-length pairs join every node of the graph (every
-    subject and IRI or blank object) to itself."""
-    pairs = _step_pairs(graph, step, [])
+def reachable(graph: DataFrame, step, mode: str = "+", start: str = "a", end: str = "b", scope=()) -> DataFrame:
+    """Distinct pairs connected by ``step+`` (one or more), ``step*`` (zero or more) or ``step?`` (zero or one).
+
+    Paths stay within one ``scope``, such as a window's graph, and all scopes are searched at once. Zero-length pairs join every
+    node of a graph (every subject and IRI or blank object) to itself.
+    """
+    scope = list(scope)
+    pairs = _step_pairs(graph, step, scope)
     if mode == "+":
-        out = closure(pairs, "_a", "_b")
+        out = closure(pairs, "_a", "_b", scope=scope)
     elif mode in ("*", "?"):
-        nodes = graph.select(F.col("s").alias("_a")).unionByName(
-            graph.where(F.col("o_kind") != "literal").select(F.col("o").alias("_a"))
+        nodes = graph.select(*scope, F.col("s").alias("_a")).unionByName(
+            graph.where(F.col("o_kind") != "literal").select(*scope, F.col("o").alias("_a"))
         ).distinct()
-        zero = nodes.select("_a", F.col("_a").alias("_b"))
-        more = closure(pairs, "_a", "_b") if mode == "*" else pairs.distinct()
+        zero = nodes.select(*scope, "_a", F.col("_a").alias("_b"))
+        more = closure(pairs, "_a", "_b", scope=scope) if mode == "*" else pairs.distinct()
         out = zero.unionByName(more).distinct()
     else:
         raise ValueError("mode is one of +, * or ?")
-    return out.select(F.col("_a").alias(start), F.col("_b").alias(end))
+    return out.select(*scope, F.col("_a").alias(start), F.col("_b").alias(end))

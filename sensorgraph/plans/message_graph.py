@@ -16,7 +16,7 @@ from sensorgraph.plans.common import parsed_messages, readings, triples
 from sensorgraph.plans.home_queries import sensor_registry
 from sensorgraph.session import materialize, use_utc
 from sensorgraph.sources.tables import home_graph, read_table, sensor_messages
-from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, RDF_TYPE, ROOM_NS, SAMPLING_TIME, SENSOR_CLASS, VALUE_TYPE
+from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, RDF_TYPE, REPLACED_BY, ROOM_NS, SAMPLING_TIME, SENSOR_CLASS, VALUE_TYPE
 
 WINDOW = ["window_start", "window_end"]
 BEDROOM = ROOM_NS + "bedroom_1"
@@ -126,6 +126,48 @@ def graph_union(spark: SparkSession, base: str) -> DataFrame:
     return homes.unionByName(msgs).distinct()
 
 
+def graph_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Triples, distinct subjects and objects, and the first and last object of every predicate of ``graph_union``."""
+    order = fn.term_order("o")
+    return graph_union(spark, base).groupBy("p").agg(
+        F.count(F.lit(1)).alias("triples"),
+        F.count_distinct("s").alias("subjects"),
+        F.count_distinct(F.struct("o", "o_kind", "o_dt", "o_lang")).alias("objects"),
+        F.min(order)["term"].alias("smallest"),
+        F.max(order)["term"].alias("largest"),
+    )
+
+
+def climate_pairs_of(G: DataFrame, scope=WINDOW) -> DataFrame:
+    """Each temperature with each humidity of its window that agrees in room and sampling time, where either may be unknown."""
+
+    def measured(kind: str, sensor: str, value: str) -> DataFrame:
+        kinds = g.match(G, "?" + sensor, VALUE_TYPE, "?kind", scope).where((F.col("kind") == kind) & (F.col("kind_kind") == "literal"))
+        sol = g.join(kinds.select(*scope, sensor).distinct(), g.match(G, "?" + sensor, HAS_VALUE, "?" + value, scope), scope)
+        sol = g.optional(sol, g.match(G, "?room", HAS_SENSOR, "?" + sensor, scope, node_object=True).select(*scope, "room", sensor), scope)
+        return g.optional(sol, g.match(G, "?" + sensor, SAMPLING_TIME, "?time", scope), scope)
+
+    both = g.compatible_join(measured("temp", "a", "t"), measured("humidity", "b", "h"), [], ["room", "time"], scope)
+    return both.select(*scope, "room", "time", "a", "t", "b", "h").distinct()
+
+
+def identify_sensors(spark: SparkSession, base: str) -> DataFrame:
+    """Readings whose message leaves the sensor unnamed, with the registered sensor that must have sent them if only one can.
+
+    Candidates are the room's sensors of the same kind that are still in use.
+    """
+    unnamed = readings(spark, base, F.col("sensor").startswith("_:")).select("msg_id", "sensor", "room", "value_type")
+    G = g.normalise_home_graph(home_graph(spark, base))
+    typed = g.match(G, "?candidate", RDF_TYPE, SENSOR_CLASS).where(~F.col("candidate").startswith("_:"))
+    kinds = g.match(G, "?candidate", VALUE_TYPE, "?value_type").where("value_type_kind = 'literal'").select("candidate", "value_type")
+    placed = g.join(g.join(typed, g.match(G, "?room", HAS_SENSOR, "?candidate", node_object=True).select("room", "candidate")), kinds)
+    in_use = g.not_exists(placed, g.match(G, "?candidate", REPLACED_BY, "?successor").select("candidate"))
+    known = in_use.groupBy("room", "value_type").agg(F.count_distinct("candidate").alias("n"), F.min("candidate").alias("only"))
+    return unnamed.join(known, ["room", "value_type"], "left").select(
+        "msg_id", "sensor", "room", "value_type", F.coalesce("n", F.lit(0).cast("long")).alias("candidates"), F.when(F.col("n") == 1, F.col("only")).alias("identified")
+    )
+
+
 def datetime_functions(spark: SparkSession, base: str) -> DataFrame:
     """Date and time parts of every sampling-time literal, in the literal's own offset."""
     lex = triples(spark, base, collapse=False).where(F.col("p") == SAMPLING_TIME).select("o").distinct()
