@@ -49,11 +49,11 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     if not len(start):
         return (empty,) * 5
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
-    # 48 bits are enough to tell parts apart, and take less room in the shuffle. Texts that meet at equal hashes of
-    # different anchors are compared all the same.
+    # 48 bits are enough to tell parts apart. The other bytes are zero and lie next to those of doc_id, or of the next row, so
+    # that they compress well in the shuffle. Texts that meet at equal hashes of different anchors are compared all the same.
     strings, begin = np.diff(np.r_[first, len(start)]), start[first]
     part = (total[begin + strings + MATCH_BYTES - 1] - total[begin]) * down[begin] + strings.astype(np.uint64)
-    key, part = hashes[anchor[first]] >> np.uint64(16), mix(part) >> np.uint64(16)
+    key, part = hashes[anchor[first]] & ~np.uint64(0xFFFF), mix(part) >> np.uint64(16)
     return text[first], begin, strings, key.view(np.int64), part.view(np.int64)
 
 
