@@ -77,10 +77,10 @@ def test_late_files_lose_no_message(spark, scratch):
 def test_planning_a_parse_starts_no_job(spark, data_dir):
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    spark.conf.set("sensorgraph.parse.partitions", "3")
+    spark.conf.set("spark.sensorgraph.parse.partitions", "3")
     try:
         parsed = parsed_messages(spark, data_dir + "/odd")
     finally:
-        spark.conf.unset("sensorgraph.parse.partitions")
+        spark.conf.unset("spark.sensorgraph.parse.partitions")
     assert len(tracker.getJobIdsForGroup(None)) - before <= 1  # the table's schema
     assert "RoundRobinPartitioning(3)" in parsed._jdf.queryExecution().toString()
