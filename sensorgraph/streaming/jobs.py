@@ -147,6 +147,42 @@ def graph_query(
     return _start(graphs.writeStream.foreachBatch(batch_folder_writer(sink, query)), checkpoint, trigger)
 
 
+def answer_changes(
+    messages: DataFrame,
+    query: Callable[[DataFrame, list[str]], DataFrame],
+    sink: str,
+    checkpoint: str,
+    lateness: str,
+    size_s: int = 10,
+    slide_s: int = 5,
+    trigger=None,
+    predicates=None,
+) -> StreamingQuery:
+    """Standing graph query that writes only what changed since the window before: solutions ``added`` and ``removed``.
+
+    ``query`` takes graphs and the names of their scope columns, and returns solutions with them. ``size_s`` is a
+    multiple of ``slide_s``. A window is released together with the one before it, as one that is longer by a slide, so
+    no answer has to be remembered from batch to batch, and a window without any message still removes what was there.
+    """
+    if size_s % slide_s:
+        raise ValueError("a window must last a whole number of slides")
+    slide, scope = F.make_dt_interval(secs=F.lit(slide_s)), [*WINDOW, "change"]
+    rows = triples_of(messages, predicates).withColumn("pane", F.floor(F.unix_micros("ts") / (slide_s * 1_000_000)))
+    both = final_rows(rows, lateness, "%d seconds" % (size_s + slide_s), "%d seconds" % slide_s, ["pane", *g.TERM_COLUMNS])
+
+    def changes(batch: DataFrame) -> DataFrame:
+        pane = F.timestamp_seconds(F.col("pane") * slide_s)
+        later = F.when(pane >= F.col("window_start") + slide, F.lit("added"))
+        earlier = F.when(pane < F.col("window_end") - slide, F.lit("removed"))
+        graphs = batch.withColumn("change", F.explode(F.array_compact(F.array(later, earlier)))).drop("pane").distinct()
+        found = query(graphs.withColumn("window_start", F.col("window_start") + slide), scope)
+        solution = [c for c in found.columns if c != "change"]
+        sides = found.distinct().groupBy(*solution).agg(F.count(F.lit(1)).alias("sides"), F.min("change").alias("change"))
+        return sides.where("sides = 1").select(*WINDOW, "change", *[c for c in solution if c not in WINDOW])
+
+    return _start(both.writeStream.foreachBatch(batch_folder_writer(sink, changes)), checkpoint, trigger)
+
+
 def _append_once(messages: DataFrame, rows: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, trigger) -> StreamingQuery:
     """Append ``rows`` of each message to ``sink`` (partitioned by arrival day) unless they are there.
 

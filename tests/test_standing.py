@@ -10,6 +10,7 @@ from test_streaming import HEAD, SCHEMA, T0, batches, doc, write_batch
 from sensorgraph.operators import ingest
 from sensorgraph.operators.ranking import rank_aqi, scored_pollutants
 from sensorgraph.operators.windows import windowed
+from sensorgraph.plans.message_graph import merge, sensor_values
 from sensorgraph.sources.framing import frame_lines
 from sensorgraph.streaming import jobs, lines, rooms
 from tables import rows
@@ -76,6 +77,33 @@ def test_room_monitor(spark, scratch):
     assert [r["msg_id"] for r in spark.read.parquet(scratch + "/out/rejects").collect()] == [8]
 
 
+def test_changes_of_answers_lead_from_window_to_window(spark, scratch):
+    rng = random.Random(20)
+    seconds = sorted(rng.sample(range(0, 60), 24)) + [90, 93, 200]
+    made = [(i, 0, T0 + dt.timedelta(seconds=s), doc(s, "r0", [("s%d" % rng.randrange(2), rng.choice(["PM10", "PM10", "O3"]), rng.randrange(3))])) for i, s in enumerate(seconds)]
+    made.append((99, 0, T0 + dt.timedelta(days=1), doc(86_400, "r0", [("end", "PM10", 1)])))
+
+    def query(graph, scope):
+        return sensor_values(graph, scope=scope)
+
+    for start, stop in ((0, 9), (9, 17), (17, len(made))):
+        write_batch(spark, scratch + "/incoming", made[start:stop])
+        if start:
+            stream = stream_of(spark, scratch + "/incoming")
+            jobs.answer_changes(stream, query, scratch + "/out", scratch + "/ck", "20 seconds", trigger="available_now").awaitTermination()
+    triples = ingest.to_triples(ingest.parse_documents(spark.createDataFrame(made[:-1], SCHEMA)))
+    answers = {}
+    for r in sensor_values(merge(windowed(triples, "10 seconds", "5 seconds"), TOP[:2])).collect():
+        answers.setdefault(r["window_start"], set()).add(tuple(r)[2:])
+    expected = []
+    for at in (T0 + dt.timedelta(seconds=5 * i) for i in range(-2, 50)):
+        now, before = answers.get(at, set()), answers.get(at - dt.timedelta(seconds=5), set())
+        changed = [("added", s) for s in now - before] + [("removed", s) for s in before - now]
+        expected += [(at, at + dt.timedelta(seconds=10), change, *solution) for change, solution in changed]
+    found = spark.read.parquet(scratch + "/out").drop("batch")
+    assert len(expected) > 20 and rows(found) == sorted(expected, key=repr)
+
+
 def plain_hours(messages):
     """(home, hour) -> (readings, worst is known), late and wrongly dated readings, by the rule as written."""
     clocks, hours, late, wrong = {}, {}, [], []
