@@ -1,7 +1,7 @@
 """From stored RDF/XML messages to triples, readings and rejects.
 
-One narrow pass parses each document once (``parse_documents``) and keeps its triples as an array
-on the message row. Everything after that is Spark: the message time, the per-sensor readings and
+One narrow pass parses each document once (``parse_documents``) and keeps its triples, and what it says of each sensor, as
+arrays on the message row. Everything after that is Spark: the message time, the per-sensor readings and
 the reject reason are higher-order expressions over that array, so no step needs a shuffle until
 copies of a delivery are dropped, and that happens on the small output rows, not on documents.
 """
@@ -12,18 +12,25 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorgraph.functions.xsd import xsd_datetime, xsd_double
 from sensorgraph.operators import rdfxml
-from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, SAMPLING_TIME, VALUE_TYPE
+from sensorgraph.operators.plain_messages import plain_sensors, plain_triples, with_plain_fields
+from sensorgraph.vocab import SAMPLING_TIME
 
 # Ship the parser with the task rather than requiring the package on every executor.
 cloudpickle.register_pickle_by_value(rdfxml)
 
 TRIPLE_FIELDS = ("s", "p", "o", "o_kind", "o_dt", "o_lang")
-TRIPLE = T.StructType([T.StructField(f, T.StringType()) for f in TRIPLE_FIELDS])
-_ARROW_TRIPLE = pa.struct([(f, pa.string()) for f in TRIPLE_FIELDS])
+PARSED = (
+    "parsed boolean, triples array<struct<%s>>, " % ",".join(f + ":string" for f in TRIPLE_FIELDS)
+    + "sensors array<struct<sensor:string,value_type:string,room:string,values:array<string>,times:array<string>>>"
+)
+_ARROW_PARSED = pa.struct([
+    ("parsed", pa.bool_()),
+    ("triples", pa.list_(pa.struct([(f, pa.string()) for f in TRIPLE_FIELDS]))),
+    ("sensors", pa.list_(pa.struct([(f, pa.string()) for f in ("sensor", "value_type", "room")] + [(f, pa.list_(pa.string())) for f in ("values", "times")]))),
+])
 
 MALFORMED, MISSING_VALUE, NOT_NUMERIC = "malformed", "missing_value", "not_numeric"
 
@@ -31,47 +38,51 @@ MALFORMED, MISSING_VALUE, NOT_NUMERIC = "malformed", "missing_value", "not_numer
 def parse_documents(
     df: DataFrame, key: str = "msg_id", doc: str = "doc", keep_doc: bool = True, partitions: int | None = None
 ) -> DataFrame:
-    """Add ``parsed`` (boolean) and ``triples`` (array of term structs) to each document row.
+    """Add ``parsed`` (boolean), ``triples`` (array of term structs) and ``sensors`` (array of what the document says of each
+    sensor, not yet typed) to each document row.
 
     ``key`` scopes blank-node labels: a node ``A0`` of message 7 becomes ``_:7:A0``. Documents
-    that are not well-formed RDF/XML get ``parsed = false`` and an empty array. Select only the
-    columns needed downstream first: they all pass through the Python stage. With
-    ``keep_doc=False`` the document text is not carried past it. ``partitions`` deals the documents
+    that are not well-formed RDF/XML get ``parsed = false`` and empty arrays. Messages in the plain layout are read
+    without Python; only other texts are sent there, and no other column is. With
+    ``keep_doc=False`` the document text is not carried further. ``partitions`` deals the documents
     anew before the parse, which pays when a few large input splits would leave cores idle.
     """
-    kept = [f for f in df.schema.fields if keep_doc or f.name != doc]
-    schema = T.StructType(
-        kept + [T.StructField("parsed", T.BooleanType()), T.StructField("triples", T.ArrayType(TRIPLE))]
-    )
-    kept_names = [f.name for f in kept]
-    key_name, doc_name = key, doc
+    kept = [name for name in df.columns if keep_doc or name != doc]
     if partitions:
         df = df.repartition(partitions)
+    fields = F.col("_fields")
+    # Not deterministic as far as Spark knows: else a later filter on its result would parse every text once more.
+    shred = F.arrow_udf(_shred, PARSED).asNondeterministic()
+    other = with_plain_fields(df, doc).withColumn("_other", shred(F.col(key).cast("string"), F.when(fields.isNull(), F.col(doc))))
+
+    def either(plain: Column, name: str) -> Column:
+        return F.when(fields.isNotNull(), plain).otherwise(F.col("_other")[name]).alias(name)
+
+    return other.select(
+        *kept, either(F.lit(True), "parsed"), either(plain_triples(fields), "triples"), either(plain_sensors(fields), "sensors")
+    )
+
 
-    def shred(batches):
-        for batch in batches:
-            keys = batch.column(key_name).to_pylist()
-            docs = batch.column(doc_name).to_pylist()
-            ok, offsets = [], [0]
-            cols = [[] for _ in TRIPLE_FIELDS]
-            for k, d in zip(keys, docs):
-                try:
-                    rows = rdfxml.triples(d, str(k)) if d is not None else None
-                except rdfxml.NotRdfXml:
-                    rows = None
-                ok.append(rows is not None)
-                for row in rows or ():
-                    for i, v in enumerate(row):
-                        cols[i].append(v)
-                offsets.append(len(cols[0]))
-            structs = pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in cols], fields=list(_ARROW_TRIPLE))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(n) for n in kept_names] + [pa.array(ok, pa.bool_()), lists],
-                names=kept_names + ["parsed", "triples"],
-            )
-
-    return df.mapInArrow(shred, schema)
+def _shred(keys: pa.Array, docs: pa.Array) -> pa.Array:
+    """Whether each document can be read, its triples and its sensors; a null document cannot."""
+    ok, columns = [], {"triples": [], "sensors": []}
+    offsets = {name: [0] for name in columns}
+    for key, doc in zip(keys.to_pylist(), docs.to_pylist()):
+        try:
+            found = rdfxml.triples(doc, str(key)) if doc is not None else None
+        except rdfxml.NotRdfXml:
+            found = None
+        ok.append(found is not None)
+        for name, rows in (("triples", found or []), ("sensors", rdfxml.sensors(found or []))):
+            columns[name] += rows
+            offsets[name].append(len(columns[name]))
+    lists = []
+    for name, rows in columns.items():
+        kind = _ARROW_PARSED.field(name).type
+        parts = [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(kind.value_type), kind.value_type)]
+        structs = pa.StructArray.from_arrays(parts, fields=list(kind.value_type))
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets[name], pa.int32()), structs))
+    return pa.StructArray.from_arrays([pa.array(ok, pa.bool_()), *lists], fields=list(_ARROW_PARSED))
 
 
 def _with(trip: Column, pred: str) -> Column:
@@ -85,37 +96,31 @@ def message_time(trip="triples", fallback="received_at") -> Column:
     return F.coalesce(F.array_min(times), F.col(fallback) if isinstance(fallback, str) else fallback)
 
 
-PARTS = ("_types", "_values", "_links", "_times")
-
+PARTS = ("_sensors",)
 
-def with_reading_parts(parsed: DataFrame, trip: str = "triples") -> DataFrame:
-    """Add the triples readings are built from, each typed once per message: ``_types``
-    (valueType triples), ``_values`` (subject and hasValue as a finite double or NULL),
-    ``_links`` (hasSensor triples to a node) and ``_times`` (subject and samplingTime as a UTC
-    timestamp or NULL). ``reject_reason`` and ``reading_structs`` read these columns.
 
-    They are separate columns rather than expressions inside the per-sensor lambdas, so each
-    triple is filtered and converted once, not once per sensor of its message.
-    """
-    t = F.col(trip)
-    return parsed.select(
-        "*",
-        _with(t, VALUE_TYPE).alias("_types"),
-        F.transform(_with(t, HAS_VALUE), lambda x: F.struct(x["s"].alias("s"), xsd_double(x["o"]).alias("v"))).alias("_values"),
-        F.filter(_with(t, HAS_SENSOR), lambda x: x["o_kind"] != F.lit("literal")).alias("_links"),
-        F.transform(_with(t, SAMPLING_TIME), lambda x: F.struct(x["s"].alias("s"), xsd_datetime(x["o"]).alias("v"))).alias("_times"),
+def with_reading_parts(parsed: DataFrame) -> DataFrame:
+    """Add ``_sensors``: what each message says of its sensors, with values as finite doubles and times as UTC timestamps,
+    or NULL where they are invalid. ``reject_reason`` and ``reading_structs`` read this column, so
+    each value and time is converted once."""
+    typed = F.transform(
+        "sensors",
+        lambda s: F.struct(
+            s["sensor"].alias("sensor"),
+            s["value_type"].alias("value_type"),
+            s["room"].alias("room"),
+            F.transform(s["values"], xsd_double).alias("values"),
+            F.transform(s["times"], xsd_datetime).alias("times"),
+        ),
     )
-
-
-def _sensors() -> Column:
-    return F.array_distinct(F.transform("_types", lambda t: t["s"]))
+    return parsed.select("*", typed.alias("_sensors"))
 
 
 def reject_reason(parsed: str = "parsed") -> Column:
     """Why a message yields no readings: malformed, missing_value, not_numeric; NULL when it is
-    fine. Needs the columns of ``with_reading_parts``."""
-    missing = F.exists(_sensors(), lambda s: ~F.exists("_values", lambda v: v["s"] == s))
-    not_numeric = F.exists("_values", lambda v: v["v"].isNull())
+    fine. Needs the column of ``with_reading_parts``."""
+    missing = F.exists("_sensors", lambda s: s["value_type"].isNotNull() & (F.size(s["values"]) == 0))
+    not_numeric = F.exists("_sensors", lambda s: F.exists(s["values"], lambda v: v.isNull()))
     return (
         F.when(~F.col(parsed), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_VALUE))
@@ -128,22 +133,24 @@ def reading_structs() -> Column:
 
     Repeated properties take their smallest value; the room is the smallest subject linking to
     the sensor through ``p:hasSensor``; ``ts`` is the sensor's own sampling time, if valid.
-    Needs the columns of ``with_reading_parts``.
+    Needs the column of ``with_reading_parts``.
     """
+    return F.transform(
+        F.filter("_sensors", lambda s: s["value_type"].isNotNull()),
+        lambda s: F.struct(
+            s["sensor"].alias("sensor"),
+            s["value_type"].alias("value_type"),
+            F.array_min(s["values"]).alias("value"),
+            s["room"].alias("room"),
+            F.array_min(s["times"]).alias("ts"),
+        ),
+    )
 
-    def smallest(part: str, match, value):
-        return F.array_min(F.transform(F.filter(part, match), value))
-
-    def one(s):
-        return F.struct(
-            s.alias("sensor"),
-            smallest("_types", lambda t: t["s"] == s, lambda t: t["o"]).alias("value_type"),
-            smallest("_values", lambda t: t["s"] == s, lambda t: t["v"]).alias("value"),
-            smallest("_links", lambda t: t["o"] == s, lambda t: t["s"]).alias("room"),
-            smallest("_times", lambda t: t["s"] == s, lambda t: t["v"]).alias("ts"),
-        )
 
-    return F.transform(_sensors(), one)
+def accepted_readings() -> Column:
+    """``reading_structs`` of a message without a ``reject_reason``, else NULL. Exploding it needs no filter, which Spark would
+    move before the typing and so have everything typed twice."""
+    return F.when(reject_reason().isNull(), reading_structs())
 
 
 def to_triples(parsed: DataFrame, ids=("msg_id",), time_fallback: str = "received_at", collapse: bool = True) -> DataFrame:
@@ -171,8 +178,7 @@ def to_readings(
     are collapsed, so only the readings a job needs reach that shuffle. Copies are whole-row
     equal, so a hash ``distinct`` collapses them.
     """
-    ok = with_reading_parts(parsed.where(F.col("parsed"))).where(reject_reason().isNull())
-    rows = ok.select(*ids, *keep, time_fallback, F.explode(reading_structs()).alias("r"))
+    rows = with_reading_parts(parsed).select(*ids, *keep, time_fallback, F.explode(accepted_readings()).alias("r"))
     out = rows.select(
         *ids,
         *keep,

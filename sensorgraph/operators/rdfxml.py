@@ -14,7 +14,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 from urllib.parse import urljoin
 
-from sensorgraph.vocab import RDF, RDF_XMLLITERAL, XSD_STRING
+from sensorgraph.vocab import HAS_SENSOR, HAS_VALUE, RDF, RDF_XMLLITERAL, SAMPLING_TIME, VALUE_TYPE, XSD_STRING
 
 XML_NS = "http://www.w3.org/XML/1998/namespace"
 _LANG = "{%s}lang" % XML_NS
@@ -182,3 +182,19 @@ def triples(doc: str, scope: str) -> list[tuple]:
             raise NotRdfXml("text inside rdf:RDF")
         shred.node(el, base, lang)
     return list(dict.fromkeys(shred.out))
+
+
+def sensors(found: list[tuple]) -> list[tuple]:
+    """What a document's triples say of each subject that has a kind or a value: ``(sensor, value_type, room, values, times)``.
+
+    A repeated kind or room counts by its smallest name; values and times are all given, as they are written.
+    """
+    rooms: dict[str, str] = {}
+    about: dict[str, tuple[list, list, list]] = {}
+    part = {VALUE_TYPE: 0, HAS_VALUE: 1, SAMPLING_TIME: 2}
+    for s, p, o, kind, _, _ in found:
+        if p in part:
+            about.setdefault(s, ([], [], []))[part[p]].append(o)
+        elif p == HAS_SENSOR and kind != "literal":
+            rooms[o] = min(s, rooms.get(o, s))
+    return [(s, min(kinds, default=None), rooms.get(s), values, times) for s, (kinds, values, times) in about.items() if kinds or values]

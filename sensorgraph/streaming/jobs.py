@@ -42,8 +42,8 @@ def stream_documents(spark: SparkSession, folder: str, schema, files_per_batch:
 def readings_of(messages: DataFrame, keep=()) -> DataFrame:
     """Readings of a message stream, with the message's columns ``keep`` (no de-duplication; the windowed stages group copies)."""
     parsed = ingest.parse_documents(messages.select(*MESSAGE_COLUMNS, *keep), keep_doc=False)
-    ok = ingest.with_reading_parts(parsed.where(F.col("parsed"))).where(ingest.reject_reason().isNull())
-    rows = ok.select("msg_id", "home_id", "received_at", *keep, F.explode(ingest.reading_structs()).alias("r"))
+    parts = ingest.with_reading_parts(parsed)
+    rows = parts.select("msg_id", "home_id", "received_at", *keep, F.explode(ingest.accepted_readings()).alias("r"))
     return rows.select(
         "msg_id",
         "home_id",
