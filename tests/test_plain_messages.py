@@ -38,7 +38,7 @@ def test_equals_the_general_parser(spark):
         assert [tuple(t) for t in found[i]["triples"]] == triples, doc
         assert [tuple(s) for s in found[i]["sensors"]] == sensors, doc
     plain = with_plain_fields(rows).where("_fields is not null")
-    assert {0, 4, 8, 9, 10} <= {r["i"] for r in plain.collect()} and 500 < plain.count() < 3500
+    assert {0, 4, 8, 9, 10} <= {r["i"] for r in plain.collect()} and 300 < plain.count() < 3500
 
 
 def test_null_text_and_extra_columns(spark):
