@@ -26,6 +26,7 @@ from sensorgraph.llm.tokens import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 65_536  # a tree that grows beyond it goes on in a new sequence, which repeats the open path
+SEQUENCE_CONVERSATIONS = 20_000  # of equal conversations, which add no tokens, one sequence lists that many
 LEARNED_ROLE = "assistant"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 NODE = "struct<start:int,end:int,parent:int,position:int,loss_start:int,loss_end:int,attend:array<struct<start:int,end:int>>>"
@@ -80,7 +81,7 @@ class _Sequence:
         return {"ids": np.array(self.ids, "<u4").tobytes(), "nodes": self.nodes, "conversations": self.conversations}
 
 
-def chat_trees(conversations: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
+def chat_trees(conversations: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, most_listed: int = SEQUENCE_CONVERSATIONS) -> DataFrame:
     """Token trees of all conversations (conv_id, turn, role, text; one row per turn).
 
     Returns ``ids`` (little-endian 32-bit), ``nodes`` and, for each conversation, the node of its last turn.
@@ -88,14 +89,14 @@ def chat_trees(conversations: DataFrame, tokenizer: str, most: int = SEQUENCE_TO
     (the assistant's text) and the ancestors' intervals. Turns are ordered by turn, then role and text; a
     null role or text is empty, and repeated rows are repeated turns. A null conv_id is a conversation.
 
-    Conversations are sorted by their turns, so those that begin alike stand next to each other, and dealt to
-    tasks by range: one first turn that a third of them share is spread over many tasks, each of which writes
-    it once. A conversation is one training example, so its turns do meet in one task.
+    Conversations are sorted by their turns, then conv_id, so those that begin alike stand next to each other, and dealt
+    to tasks by range: a first turn or a whole conversation that a third of them share is spread over many tasks, each of which
+    writes it once for every ``most_listed`` conversations. A conversation is one training example, so its turns do meet in one task.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.select("conv_id", turn.alias("one")).groupBy("conv_id").agg(F.array_sort(F.collect_list("one")).alias("turns"))
     keys = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
-    ordered = whole.withColumn("keys", keys).repartitionByRange("keys").sortWithinPartitions("keys", "conv_id").select("conv_id", "turns")
+    ordered = whole.withColumn("keys", keys).repartitionByRange("keys", "conv_id").sortWithinPartitions("keys", "conv_id").select("conv_id", "turns")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
@@ -111,7 +112,7 @@ def chat_trees(conversations: DataFrame, tokenizer: str, most: int = SEQUENCE_TO
                 shared = 0
                 while shared < min(len(path), len(turns)) and path[shared][:2] == turns[shared]:
                     shared += 1
-                if tree.nodes and (not shared or len(tree.ids) > most):
+                if tree.nodes and (not shared or len(tree.ids) > most or len(tree.conversations) >= most_listed):
                     yield pa.RecordBatch.from_pylist([tree.row()], schema)
                     tree, shared = _Sequence(text_tokenizer), 0
                 path = path[:shared]

@@ -60,5 +60,13 @@ def test_shared_turns_are_written_once(spark):
     assert sum(len(t["nodes"]) for t in trees) <= 50 + 8  # once in each of the tasks at most
 
 
+def test_equal_conversations_are_listed_in_parts(spark):
+    rows = [(i, t, role, "same") for i in range(1000) for t, role in enumerate(["user", "assistant"])]
+    trees = chat_trees(spark.createDataFrame(rows, SCHEMA), tokenizer_path(BYTE_TOKENIZER), most_listed=90).collect()
+    listed = [[c["conv_id"] for c in t["conversations"]] for t in trees]
+    assert sorted(sum(listed, [])) == list(range(1000)) and max(map(len, listed)) == 90
+    assert all(len(t["nodes"]) == 2 for t in trees)
+
+
 def test_empty_table(spark):
     assert formatted_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
