@@ -101,7 +101,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = NEIGHBOURS) ->
     listed = listed.groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     asked = queries.select("code").distinct()
     code_blocks = 1 + codes.count() // BLOCK_CODES
-    query_blocks = max(1 + queries.count() // BLOCK_CODES, spark.sparkContext.defaultParallelism)
+    # Every code is copied once for each block of queries, so there are no more of these than keep all cores busy.
+    query_blocks = max(1 + queries.count() // BLOCK_CODES, math.ceil(spark.sparkContext.defaultParallelism / code_blocks))
 
     def blocks(n: int):
         return F.pmod(F.xxhash64("code"), F.lit(n)).cast("int")
