@@ -232,8 +232,8 @@ def compatible_join(left: DataFrame, right: DataFrame, always, maybe, scope=())
 def values(sol: DataFrame, rows, var_names, scope=()) -> DataFrame:
     """``VALUES``: join compatibly with an inline table; ``None`` in a row is ``UNDEF``.
 
-    The inline table comes from the query text, so it is tiny: rows binding the shared variable
-    join by equality on it, and each ``UNDEF`` row extends every solution with its constants.
+    The inline table comes from the query text, so it is tiny: each solution is compared with all its rows in place, and
+    comes out once for every row that it agrees with.
     """
     shared = [v for v in var_names if v in variables(sol)]
 
@@ -243,21 +243,17 @@ def values(sol: DataFrame, rows, var_names, scope=()) -> DataFrame:
             return _term_filter(v, v + "_kind", v + "_dt", v + "_lang", lit)
         return F.col(v) == lit.text
 
-    parts = []
+    def constant(c) -> Column:
+        return F.lit(None).cast("string") if c is None else F.lit(c.text if isinstance(c, Lit) else c)
+
+    new = [v for v in var_names if v not in shared]
+    matches = []
     for row in rows:
         binding = dict(zip(var_names, row))
-        cond = F.lit(True)
-        for v in shared:
-            if binding[v] is not None:
-                cond &= equals(v, binding[v])
-        ext = sol.where(cond)
-        for v in var_names:
-            if v in shared:
-                continue
-            c = binding[v]
-            ext = ext.withColumn(v, F.lit(c.text if isinstance(c, Lit) else c))
-        parts.append(ext)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        agrees = reduce(lambda a, b: a & b, [equals(v, binding[v]) for v in shared if binding[v] is not None], F.lit(True))
+        matches.append(F.when(agrees, F.struct(F.lit(True).alias("_agrees"), *[constant(binding[v]).alias(v) for v in new])))
+    found = sol.withColumn("_row", F.explode(F.array_compact(F.array(*matches))))
+    return found.select(*sol.columns, *[F.col("_row")[v].alias(v) for v in new])
 
 
 def numeric_aggregates(sol: DataFrame, by, value: Column) -> DataFrame:
