@@ -12,7 +12,7 @@ set gets its overlaps from those of a similar set by looking only at the shingle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ PART_SHINGLES = 3  # in each part of a class's largest sets
 BLOCK_SHINGLES = 500_000  # shingles that one task compares at once; larger groups are compared block by block
 LEADERS = 16
 CHECKED_MEETINGS = 4  # documents with one key whose sketches are compared pair by pair; further ones count as met
+CROWD = 2_000  # the same, inside groups that are too large for one task
 BROADCAST_ROWS = 1_000_000
 
 
@@ -241,6 +242,55 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def sketch_groups(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """For each set, the index of the first one that it reaches over pairs whose sketches allow a link."""
+    label, lengths = np.arange(len(sizes)), np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        # The sketches of two linked sets are equally long, or one is twice as long as the other.
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8), axis=0) for i in at])
+        for i in np.flatnonzero(lengths[at] == length):
+            differ = np.bitwise_count(rows ^ rows[i]).sum(axis=1, dtype=np.int64)
+            near = np.unique(label[at[9 * differ <= sizes[at] + sizes[at[i]]]])
+            if len(near) > 1:
+                label[np.isin(label, near)] = near[0]
+    return label
+
+
+def _likely_in_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that connect what may link in each crowd, from (crowd, doc_id, size, sketch) sorted by crowd."""
+    rows, last = [], None
+
+    def pairs() -> pa.RecordBatch:
+        ids, sizes, sketches = zip(*rows)
+        a = np.array(ids, np.int64)
+        b = a[sketch_groups(np.array(sizes), sketches)]
+        return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    for batch in batches:
+        for crowd, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if crowd != last and rows:
+                yield pairs()
+                rows = []
+            rows.append(row)
+            last = crowd
+    if rows:
+        yield pairs()
+
+
+def _crowd_meetings(described: DataFrame) -> DataFrame:
+    """Like ``_meetings``, but up to ``CROWD`` documents with one key meet only where their sketches allow a link."""
+    key = Window.partitionBy("key")
+    shared = described.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")).select(
+        "a", F.count(F.lit(1)).over(key).alias("n"), F.min("a").over(key).alias("first"), F.expr("bit_xor(xxhash64(a))").over(key).alias("all")
+    )
+    shared = saved(shared.where("n > 1").distinct(), "crowds")  # keys that the same documents have are one crowd
+    crowds = shared.where(F.col("n") <= CROWD).select(F.xxhash64("n", "first", "all").alias("crowd"), F.col("a").alias("doc_id"))
+    crowds = crowds.join(described.select("doc_id", "n_shingles", "sketch"), "doc_id").select("crowd", "doc_id", "n_shingles", "sketch")
+    likely = crowds.repartition("crowd").sortWithinPartitions("crowd").mapInArrow(_likely_in_crowds, "a long, b long")
+    return shared.where(F.col("n") > CROWD).select("a", F.col("first").alias("b")).union(likely)
+
+
 def _meetings(described: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents that share a key, enough to connect all that may link.
 
@@ -267,9 +317,9 @@ def _meetings(described: DataFrame) -> DataFrame:
     return met.where("sure").select("a", "b").union(pairs.mapInArrow(_likely_pairs, "a long, b long"))
 
 
-def _groups(described: DataFrame) -> DataFrame:
+def _groups(described: DataFrame, meetings: Callable[[DataFrame], DataFrame] = _meetings) -> DataFrame:
     """doc_id, group and the group's number of shingles, of documents that share keys with others."""
-    members = connected_components(_meetings(described)).join(described.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
+    members = connected_components(meetings(described)).join(described.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("held"))
     return saved(members.join(sizes, "component").select("doc_id", F.col("component").alias("group"), "held"), "groups")
 
@@ -278,7 +328,8 @@ def _split_groups(docs: DataFrame, described: DataFrame) -> DataFrame:
     """Groups of ``described``, with those too large for one task divided again as far as they can be.
 
     Passages that a few dozen documents share can chain unlike documents into one large group. Among the
-    group's own documents such passages stand out, so new keys avoid them.
+    group's own documents such passages stand out, so new keys avoid them. Where one does not, the sketches of all
+    documents that have it are compared.
     """
     groups, done, before = _groups(described), None, None
     while True:
@@ -289,7 +340,7 @@ def _split_groups(docs: DataFrame, described: DataFrame) -> DataFrame:
         small = groups.where(~large)
         done, before = small if done is None else done.union(small), held
         members = broadcast_if_small(groups.where(large).select("doc_id"), BROADCAST_ROWS)
-        groups = _groups(_described(docs.join(members, "doc_id", "left_semi")))
+        groups = _groups(_described(docs.join(members, "doc_id", "left_semi")), _crowd_meetings)
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
