@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sensorgraph.llm.packing import SEQUENCE_TOKENS, pack_pieces, plan_patterns, token_pieces
-from sensorgraph.llm.tokens import text_encoder, tokenizer_path
+from sensorgraph.llm.tokens import TextEncoder, text_encoder, tokenizer_path
 
 # Made-up texts that hold control strings, odd white space and letters whose case changes oddly.
 ODD = [
@@ -65,5 +65,14 @@ def test_patterns_hold_exactly_the_pieces():
     assert used < 1.01 * need + 2
 
 
+def test_words_are_encoded_once_for_all_batches(monkeypatch):
+    encoder, texts = TextEncoder(tokenizer_path()), ["At 12:30 o'clock the été, again.", "", "again. 12:30"]
+    first = encoder.encode(texts)
+    assert first == [encoder._ids(text) for text in texts]
+    monkeypatch.setattr(encoder, "_ids", None)  # from here on, encoding any word fails
+    monkeypatch.setattr(encoder, "_letters", None)
+    assert encoder.encode(texts) == first
+
+
 def test_empty_table(documents):
     assert pack_pieces(token_pieces(documents([]), tokenizer_path())).count() == 0
