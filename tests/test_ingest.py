@@ -208,3 +208,10 @@ def test_ingest_is_idempotent_over_overlapping_batches(spark, data_dir, scratch)
     assert rejects.count() == rejects.select("msg_id").distinct().count() == ingest.quarantine(
         ingest.parse_documents(m.select("msg_id", "home_id", "received_at", "doc"), keep_doc=True)
     ).count()
+
+
+def test_the_message_time_is_worked_out_once_for_all_triples(spark):
+    messages = spark.createDataFrame([], "msg_id long, received_at timestamp, doc string")
+    plan = ingest.to_triples(ingest.parse_documents(messages, keep_doc=False), collapse=False)._jdf.queryExecution().analyzed().toString()
+    above, below = plan.split("Generate explode")
+    assert "array_min" in below and "array_min" not in above
