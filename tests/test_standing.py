@@ -185,3 +185,16 @@ def test_messages_are_framed_however_their_lines_are_cut(spark, scratch):
     assert rows(spark.read.parquet(scratch + "/out/readings").select(*expected.columns)) == rows(expected)
     rejects = spark.read.parquet(scratch + "/out/rejects")
     assert rows(rejects.select(*ids, "doc", "reason")) == rows(ingest.quarantine(parsed, ids=ids).select(*ids, "doc", "reason"))
+
+
+def test_a_message_waits_in_one_row_for_all_its_windows(spark, scratch):
+    made = [(i, 0, T0, doc(20 + i, "r0", [("s%d" % i, "temp", i)])) for i in range(10)]
+    write_batch(spark, scratch + "/incoming", made)
+    used = ["http://hem.org/predicate#" + name for name in ("hasSensor", "hasValue", "valueType")]
+    for name, start in (
+        ("query", lambda *a: jobs.graph_query(stream_of(spark, scratch + "/incoming"), sensor_values, *a, "1 hour", "10 seconds", "5 seconds", "available_now", used)),
+        ("changes", lambda *a: jobs.answer_changes(stream_of(spark, scratch + "/incoming"), lambda G, scope: sensor_values(G, scope=scope), *a, "1 hour", trigger="available_now", predicates=used)),
+    ):
+        query = start("%s/%s" % (scratch, name), "%s/ck-%s" % (scratch, name))
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == len(made)
