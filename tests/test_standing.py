@@ -198,3 +198,12 @@ def test_a_message_waits_in_one_row_for_all_its_windows(spark, scratch):
         query = start("%s/%s" % (scratch, name), "%s/ck-%s" % (scratch, name))
         query.awaitTermination()
         assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == len(made)
+
+
+def test_large_window_graphs_are_not_taken_for_small_ones(spark):
+    triple = "struct<s:string,p:string,o:string,o_kind:string,o_dt:string,o_lang:string>"
+    released = spark.createDataFrame([(T0, T0 + dt.timedelta(seconds=65), 0, [("s", "p", "o", "iri", None, None)])], "group_start timestamp, group_end timestamp, at long, triples array<%s>" % triple).persist()
+    released.count()
+    plan = sensor_values(jobs.window_triples(released, "10 seconds", "5 seconds"))._jdf.queryExecution().executedPlan().toString()
+    released.unpersist()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
