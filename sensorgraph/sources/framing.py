@@ -137,7 +137,8 @@ def split_pieces(raw: DataFrame) -> DataFrame:
         (F.col("_block") == F.max("_block").over(whole)).alias("_last_block"),
         (tags < F.sum("_n").over(whole)).alias("_open_tail"),
     )
-    rows = raw.join(blocks, ["file", "_block"])
+    # One row for each split, so the texts stay where they were read.
+    rows = raw.join(F.broadcast(blocks), ["file", "_block"])
     last = F.col("_last_block") & (F.col("_pos") == F.col("_p1")) & F.col("_open_tail")
     body = F.btrim(F.col("value"), F.lit(WHITE))
     doc = F.when(last, body).otherwise(F.btrim(F.concat(F.col("value"), F.lit(CLOSING_TAG)), F.lit(WHITE)))

@@ -81,3 +81,9 @@ def test_longest_silence_and_reconnect(spark):
     conns = spark.createDataFrame([(1, 7, at(5)), (2, 7, at(20)), (3, 7, at(29)), (4, 8, at(50))], "conn_id long, home_id long, opened_at timestamp")
     found = {r["conn_id"]: (r["silence_s"], r["silence_end"], r["reconnected"], r["reconnected_at"]) for r in longest_silences(messages, conns).collect()}
     assert found == {1: (5.0, at(5), True, at(20)), 2: (None,) * 4, 3: (1.0, at(31), False, None), 4: (None,) * 4}
+
+
+def test_texts_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\n".join(DOC))
+    text = read_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
