@@ -54,3 +54,10 @@ def test_window_graph_patterns_do_not_reparse(spark, data_dir):
     for q in (message_graph.room_values, message_graph.group_aggregate, message_graph.distinct_aggregate):
         text = plan(q(spark, data_dir + "/sf0.001"))
         assert text.count("MapInArrow") == 0, q.__name__  # patterns read the materialized graph
+
+
+def test_texts_of_messages_are_grouped_by_hash_alone(spark, data_dir):
+    text = plan(ingest.dedup_messages(spark, data_dir + "/sf0.001"))
+    before_shuffle = [line for line in text[text.index("Exchange"):].split("\n") if "Aggregate" in line]
+    assert before_shuffle and not any("doc#" in line for line in before_shuffle)
+    assert "Broadcast" not in text
