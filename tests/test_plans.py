@@ -61,3 +61,10 @@ def test_texts_of_messages_are_grouped_by_hash_alone(spark, data_dir):
     before_shuffle = [line for line in text[text.index("Exchange"):].split("\n") if "Aggregate" in line]
     assert before_shuffle and not any("doc#" in line for line in before_shuffle)
     assert "Broadcast" not in text
+
+
+def test_triples_of_short_windows_are_dealt_out_before_they_are_compared(spark, data_dir):
+    from sensorgraph.plans import message_graph
+
+    text = plan(message_graph.merge_graph(spark, data_dir + "/sf0.001"))
+    assert "Aggregate" in text and "Aggregate" not in text[text.index("Exchange"):]
