@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from sensorgraph.llm.words import _power_table, mix, text_bytes, text_slices
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 PART_BYTES = 2 * MATCH_BYTES - ANCHOR_BYTES  # of the longest part: all strings around one anchor
+SLICE_BYTES = 1 << 18  # of texts whose anchors are found at once; working arrays of larger slices outgrow the processor's cache
 SHARD_BYTES = 1 << 18  # different text that one suffix array holds; larger ones outgrow the processor's cache
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -42,31 +44,42 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     while width < span:
         step = min(width, span - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    start = np.arange(len(least))
-    text = np.searchsorted(offsets, start, "right") - 1
-    inside = start + MATCH_BYTES <= offsets[text + 1]
-    start, text, anchor = start[inside], text[inside], (least[inside] & low).astype(np.int64)
-    if not len(start):
+    # No string begins in the last bytes of a text, so neighbours that have an anchor in common are of one text.
+    inside = np.arange(MATCH_BYTES, len(raw) + 1) <= np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
+    other = np.r_[True, least[1:] != least[:-1], True]
+    begin = np.flatnonzero(inside & (other[:-1] | np.r_[True, ~inside[:-1]]))
+    if not len(begin):
         return (empty,) * 5
-    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
+    strings = np.flatnonzero(inside & (other[1:] | np.r_[~inside[1:], True])) + 1 - begin
+    text, anchor = np.searchsorted(offsets, begin, "right") - 1, (least[begin] & low).astype(np.int64)
     # 48 bits are enough to tell parts apart. The other bytes are zero and lie next to those of doc_id, or of the next row, so
     # that they compress well in the shuffle. Texts that meet at equal hashes of different anchors are compared all the same.
-    strings, begin = np.diff(np.r_[first, len(start)]), start[first]
     part = (total[begin + strings + MATCH_BYTES - 1] - total[begin]) * down[begin] + strings.astype(np.uint64)
-    key, part = hashes[anchor[first]] & ~np.uint64(0xFFFF), mix(part) >> np.uint64(16)
-    return text[first], begin, strings, key.view(np.int64), part.view(np.int64)
+    key, part = hashes[anchor] & ~np.uint64(0xFFFF), mix(part) >> np.uint64(16)
+    return text, begin, strings, key.view(np.int64), part.view(np.int64)
 
 
 def equal_strings(text: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
     """For each place, the rank of the ``length`` bytes from there among all such strings of ``text``."""
-    width = min(8, length)  # the first bytes, read as a number, are the first ranks
-    head = np.zeros((len(text) - width + 1, 8), np.uint8)
-    head[:, 8 - width :] = np.lib.stride_tricks.sliding_window_view(text, width)
-    rank = np.unique(head.view(">u8").ravel().astype(np.uint64), return_inverse=True)[1]
+    width = min(5, length)  # the first bytes, read as a number, are the first ranks
+    rank = np.zeros(len(text) - width + 1, np.int64)
+    for i in range(width):
+        rank = rank << 8 | text[i : i + len(rank)]
+    rank = _ranked(rank)
     while width < length:
         step = min(width, length - width)
-        pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank, width = np.unique(pairs, return_inverse=True)[1], width + step
+        rank, width = _ranked(rank[:-step] * (int(rank.max()) + 1) + rank[step:]), width + step
+    return rank
+
+
+def _ranked(values: np.ndarray) -> np.ndarray:
+    """The rank of each value, not negative, among all different ones."""
+    bits = len(values).bit_length()
+    if int(values.max()) >> (63 - bits):
+        return np.unique(values, return_inverse=True)[1]
+    placed = np.sort(values << bits | np.arange(len(values)))  # numbers that carry their place sort faster than places by their numbers
+    ordered, rank = placed >> bits, np.empty(len(values), np.int64)
+    rank[placed & ((1 << bits) - 1)] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
     return rank
 
 
@@ -99,21 +112,26 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places: list[tuple[int, int, int]] = []  # number, document, start
     held, last = 0, None
 
-    def search() -> list[tuple[int, int, int]]:
+    def search() -> pa.RecordBatch:
         if len(parts) < 2:
-            return []
+            return batch_of([])
         sizes = np.array([len(p) for p in parts])
         rank = equal_strings(np.frombuffer(b"".join(parts), np.uint8))
         at, counts = _string_places(sizes)
         docs, ranks = np.repeat(np.array([doc for _, doc in parts.values()], np.int64), counts), rank[at]
         least = np.full(rank.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, ranks, docs)
-        again = np.split(least[ranks] < docs, np.cumsum(counts)[:-1])
-        found = []
-        for part, doc, start in places:
-            edges = np.flatnonzero(np.diff(np.r_[False, again[part], False]))
-            found += [(doc, start + int(a), int(b - a)) for a, b in edges.reshape(-1, 2)]
-        return found
+        # Runs of repeated strings in each part, with a gap between parts, and then at every place of the part.
+        first = np.cumsum(counts + 1) - counts
+        again = np.zeros(counts.sum() + len(counts) + 1, bool)
+        again[np.arange(len(ranks)) + np.repeat(np.arange(1, len(counts) + 1), counts)] = least[ranks] < docs
+        begin, end = (np.flatnonzero(np.diff(again)) + 1).reshape(-1, 2).T
+        own = np.searchsorted(begin, np.r_[first, len(again)])
+        part, doc, start = np.array(places, np.int64).T
+        runs = own[part + 1] - own[part]
+        run = np.repeat(own[part] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        columns = np.repeat(doc, runs), np.repeat(start - first[part], runs) + begin[run], (end - begin)[run]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "strings"])
 
     def batch_of(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [(), (), ()]
@@ -126,7 +144,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append((doc, start, strings))
                 continue
             if key != last and held > SHARD_BYTES:
-                found += search()
+                yield search()
                 parts.clear()
                 places.clear()
                 held = 0
@@ -140,7 +158,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:  # the same document says it twice; both places repeat what lower documents have
                 places.append((parts[part][0], doc, start))
         yield batch_of(found)
-    yield batch_of(search())
+    yield search()
 
 
 def drop_repeated_text(docs: DataFrame) -> DataFrame:
@@ -153,7 +171,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def runs_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for lo, hi in text_slices(batch.column(1)):
+        for lo, hi in text_slices(batch.column(1), SLICE_BYTES):
             raw, offsets = text_bytes(batch.column(1)[lo:hi])
             yield lo, raw, offsets, *anchored_runs(raw, offsets)
 
@@ -164,23 +182,29 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids[lo + text], key, part)], ["doc_id", "key", "part"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64()]
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
-            ids = batch.column(0).to_pylist()
+            ids = batch.column(0).to_numpy()
             for lo, raw, offsets, text, start, strings, key, part in runs_of(batch):
-                rows = []
-                for t in np.unique(text):
-                    own = slice(*np.searchsorted(text, [t, t + 1]))
-                    known, compared, crowded = (np.isin(part[own], batch.column(c)[int(lo + t)].values.to_numpy()) for c in (2, 3, 4))
-                    doc, at, n, k = ids[lo + t], start[own], strings[own], key[own]
-                    for a, b in np.flatnonzero(np.diff(np.r_[False, known, False])).reshape(-1, 2).tolist():
-                        rows.append((int(k[a]), doc, int(at[a] - offsets[t]), int(n[a:b].sum()), None, None))
-                    for chosen, spread in ((compared, None), (crowded, doc)):
-                        for i, s, m in zip(k[chosen].tolist(), at[chosen].tolist(), n[chosen].tolist()):
-                            rows.append((i, doc, s - int(offsets[t]), m, raw[s : s + m + MATCH_BYTES - 1].tobytes(), spread))
-                columns = list(zip(*rows)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["key", "doc_id", "start", "strings", "part", "spread"])
+                # A slice has few texts as long as a string, so their numbers fit above the 48 bits of a part.
+                own, wanted = pa.array(text << 48 | part), []
+                for column in (2, 3, 4):
+                    lists = batch.column(column)[lo : lo + len(offsets) - 1]
+                    chosen = pc.list_parent_indices(lists).to_numpy().astype(np.int64) << 48 | lists.flatten().to_numpy()
+                    wanted.append(pc.is_in(own, value_set=pa.array(chosen)).to_numpy(zero_copy_only=False))
+                known, compared, crowded = wanted
+                # Neighbouring parts that are known to repeat are one row.
+                after = np.r_[True, ~known[:-1] | (text[1:] != text[:-1])][: len(known)]
+                first, whole = np.flatnonzero(known & after), np.flatnonzero(compared | crowded)
+                sums = np.bincount(np.cumsum(known & after)[known] - 1, strings[known], len(first)).astype(np.int64)
+                at, sizes = np.r_[first, whole], strings[whole] + MATCH_BYTES - 1
+                ends = np.r_[np.zeros(len(first) + 1, np.int64), np.cumsum(sizes)]
+                held = raw[np.repeat(start[whole] - ends[len(first) : -1], sizes) + np.arange(ends[-1])]
+                texts = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(held)])
+                doc, is_known = ids[lo + text[at]], np.arange(len(at)) < len(first)
+                columns = [pa.array(c) for c in (key[at], doc, start[at] - offsets[text[at]], np.r_[sums, strings[whole]])]
+                columns += [pc.if_else(pa.array(is_known), None, texts), pa.array(doc, mask=is_known | ~crowded[at])]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "strings", "part", "spread"])
 
     def in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats(b.filter(b.column("spread").is_null()).select(["key", "doc_id", "start", "strings", "part"]) for b in batches)

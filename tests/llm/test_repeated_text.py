@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorgraph.llm import repeated_text
@@ -75,3 +77,18 @@ def test_clashing_columns_and_empty_table(spark, documents):
     odd = spark.createDataFrame([(2, "b" * 60, 1), (1, "b" * 55, 2), (2, "b" * 60, 3)], "doc_id long, text string, key int")
     assert sorted((r["doc_id"], len(r["kept"])) for r in drop_repeated_text(odd).collect()) == [(1, 55), (2, 0), (2, 0)]
     assert drop_repeated_text(documents([])).count() == 0
+
+
+def test_ranks_of_small_and_large_numbers():
+    rng = np.random.default_rng(3)
+    for most in (1, 50, 1 << 40, (1 << 62) + 5):  # the last ones leave no bits for their places
+        values = rng.integers(0, most, 1000)
+        assert (repeated_text._ranked(values) == np.unique(values, return_inverse=True)[1]).all()
+
+
+def test_places_of_repeats_with_a_shared_part():
+    first, second = b"x" * 10 + b"m" * 50, b"m" * 50 + b"y" * 10
+    rows = [(1, 1, 0, 11, first), (1, 2, 100, 11, second), (1, 2, 300, 11, second), (1, 3, 7, 11, first)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "doc_id", "start", "strings", "part"])
+    found = [tuple(r.values()) for b in repeated_text._repeats(iter([batch])) for r in b.to_pylist()]
+    assert sorted(found) == [(2, 100, 1), (2, 300, 1), (3, 7, 11)]
